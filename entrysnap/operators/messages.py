@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entrysnap.functions.sqltext import ident, in_list, lit
 from entrysnap.functions.text import normalize_payload, root_local_name, utf8_text
 from entrysnap.functions.timecols import epoch_ms
 from entrysnap.spec import EntitySpec
@@ -127,11 +128,11 @@ def with_parsed(records: DataFrame, spec: EntitySpec) -> DataFrame:
     return parsed.select("*", items.alias("items"))
 
 
-def _declared_object_attribute(spec: EntitySpec, obj_name: Column, attr_name: Column) -> Column:
-    cond = F.lit(False)
-    for o in spec.objects:
-        cond = cond | ((obj_name == o.name) & attr_name.isin(list(o.fields)))
-    return cond
+def _declared_object_attribute_sql(spec: EntitySpec, obj_name: str, attr_name: str) -> str:
+    if not spec.objects:
+        return "false"
+    return "(" + " OR ".join(f"({obj_name} = {lit(o.name)} AND {attr_name} IN {in_list(o.fields)})"
+                             for o in spec.objects) + ")"
 
 
 def reject_reason(spec: EntitySpec) -> Column:
@@ -141,32 +142,21 @@ def reject_reason(spec: EntitySpec) -> Column:
     root; unrouted: another root; no_items: an update or extended add without
     items; no_entry_name: an item without EntryName; no_value: a declared
     attribute (scalar, or a field of a declared object) without a Value."""
-    m = F.col("msg")
-    items = F.col("items")
-    unparseable = (m.isNull() | m[CORRUPT].isNotNull() | F.col("normalized").isNull()
-                   | ~F.col("normalized").startswith("<"))
-    no_items = (F.col("message_type").isin("update", "add_ex")
-                & (m["EntryItem"].isNull() | (F.size(m["EntryItem"]) == 0)))
-    no_entry_name = F.exists(items, lambda i: i["EntryName"].isNull())
-    scalars = list(spec.scalars)
-
-    def item_missing_value(i):
-        scalar_gap = F.exists(F.coalesce(i["Attribute"], F.array()),
-                              lambda a: first(a["Name"]).isin(scalars) & a["Value"].isNull())
-        object_gap = F.exists(
-            F.coalesce(i["Object"], F.array()),
-            lambda o: F.exists(F.coalesce(o["Attribute"], F.array()),
-                               lambda a: _declared_object_attribute(spec, first(o["Name"]), first(a["Name"]))
-                               & a["Value"].isNull()))
-        return scalar_gap | object_gap
-
-    no_value = F.exists(items, item_missing_value)
-    return (F.when(F.col("payload").isNull(), F.lit("null"))
-            .when(unparseable, F.lit("unparseable"))
-            .when(F.col("message_type").isNull(), F.lit("unrouted"))
-            .when(no_items, F.lit("no_items"))
-            .when(no_entry_name, F.lit("no_entry_name"))
-            .when(no_value, F.lit("no_value")))
+    name = "try_element_at(a.Name, 1)"
+    oname = "try_element_at(o.Name, 1)"
+    scalar_gap = f"exists(coalesce(i.Attribute, array()), a -> {name} IN {in_list(spec.scalars)} AND a.Value IS NULL)"
+    object_gap = (f"exists(coalesce(i.Object, array()), o -> exists(coalesce(o.Attribute, array()), a -> "
+                  f"{_declared_object_attribute_sql(spec, oname, name)} AND a.Value IS NULL))")
+    return F.expr(f"""CASE
+        WHEN payload IS NULL THEN 'null'
+        WHEN msg IS NULL OR msg.{CORRUPT} IS NOT NULL OR normalized IS NULL OR NOT startswith(normalized, '<')
+            THEN 'unparseable'
+        WHEN message_type IS NULL THEN 'unrouted'
+        WHEN message_type IN ('update', 'add_ex') AND (msg.EntryItem IS NULL OR size(msg.EntryItem) = 0)
+            THEN 'no_items'
+        WHEN exists(items, i -> i.EntryName IS NULL) THEN 'no_entry_name'
+        WHEN exists(items, i -> {scalar_gap} OR {object_gap}) THEN 'no_value'
+    END""")
 
 
 def prepare_records(records: DataFrame, spec: EntitySpec, routes: dict[str, str] | None = None,
@@ -195,11 +185,10 @@ def prepare_records(records: DataFrame, spec: EntitySpec, routes: dict[str, str]
 def header_columns(spec: EntitySpec) -> list[Column]:
     """The header fields and ComplexOperId: first occurrence, '' when absent;
     always '' for a plain add, which has no header."""
-    m = F.col("msg")
-    is_add = F.col("message_type") == "add"
-    sysinfo = first(m["SystemInfo"])
-    cols = [F.when(is_add, F.lit("")).otherwise(text_or_empty(sysinfo[h])).alias(h) for h in spec.header]
-    cols.append(F.when(is_add, F.lit("")).otherwise(text_or_empty(m["ComplexOperId"])).alias("ComplexOperId"))
+    def field(path):
+        return F.expr(f"CASE WHEN message_type = 'add' THEN '' ELSE coalesce(try_element_at({path}, 1), '') END")
+    cols = [field(f"try_element_at(msg.SystemInfo, 1).{ident(h)}").alias(h) for h in spec.header]
+    cols.append(field("msg.ComplexOperId").alias("ComplexOperId"))
     return cols
 
 
@@ -233,52 +222,72 @@ def explode_items(prepared: DataFrame, spec: EntitySpec, keep: list[str] | None
                      text_or_empty(F.col("item.Seq")).alias("Seq"))
 
 
-def attribute_fold(attrs: Column, names: tuple[str, ...] | list[str], as_array: bool = False) -> Column:
-    """The named attributes' texts in one pass over the attribute list, as a
-    struct with one field per name.
+def _pairs_sql(attrs_sql: str) -> str:
+    """Attributes as (n, v) pairs: first Name and first Value ('' if none)."""
+    return (f"transform(coalesce({attrs_sql}, array()), a -> named_struct("
+            f"'n', try_element_at(a.Name, 1), 'v', coalesce(try_element_at(a.Value, 1), '')))")
+
+
+def attribute_fold_sql(attrs_sql: str, names, as_array: bool = False) -> str:
+    """SQL text folding an attribute list into the named attributes' texts in
+    one pass, as a struct (or an array in ``names`` order).
 
     Walking the list in document order and overwriting on every match makes
     the last attribute with a name win; its first Value is taken, untrimmed,
     and '' stands for no such attribute, no Value or an empty Value."""
     names = list(names)
-    init = F.struct(*(F.lit("").alias(n) for n in names))
+    init = "named_struct(" + ", ".join(f"{lit(n)}, ''" for n in names) + ")"
+    step = "named_struct(" + ", ".join(
+        f"{lit(n)}, CASE WHEN p.n = {lit(n)} THEN p.v ELSE acc.{ident(n)} END" for n in names) + ")"
+    declared = f"filter({_pairs_sql(attrs_sql)}, p -> p.n IN {in_list(names)})"
+    finish = ""
+    if as_array:
+        finish = ", acc -> array(" + ", ".join(f"acc.{ident(n)}" for n in names) + ")"
+    return f"aggregate({declared}, {init}, (acc, p) -> {step}{finish})"
 
-    def step(acc, a):
-        name = first(a["Name"])
-        value = F.coalesce(first(a["Value"]), F.lit(""))
-        return F.struct(*(F.when(name == n, value).otherwise(acc[n]).alias(n) for n in names))
 
-    if as_array:
-        return F.aggregate(F.coalesce(attrs, F.array()), init, step, lambda acc: F.array(*(acc[n] for n in names)))
-    return F.aggregate(F.coalesce(attrs, F.array()), init, step)
+def attribute_fold(attrs: str, names, as_array: bool = False) -> Column:
+    """Column form of :func:`attribute_fold_sql`; ``attrs`` is a column path."""
+    return F.expr(attribute_fold_sql(attrs, names, as_array))
 
 
-def scalar_struct(spec: EntitySpec, item: Column | None = None) -> Column:
+def scalar_struct(spec: EntitySpec, item_col: str = "item") -> Column:
     """The spec's scalar attributes of an item (not of its objects), as one
     struct; select its fields in a later projection so the fold runs once."""
-    item = item if item is not None else F.col("item")
-    return attribute_fold(item["Attribute"], spec.scalars)
+    return attribute_fold(f"{ident(item_col)}.Attribute", spec.scalars)
 
 
 def with_scalars(items: DataFrame, spec: EntitySpec, item_col: str = "item") -> DataFrame:
     """Add the scalar columns of each item."""
-    df = items.select("*", scalar_struct(spec, F.col(item_col)).alias("_scalars"))
-    return df.select(*[c for c in items.columns], *(F.col("_scalars")[c].alias(c) for c in spec.scalars))
+    # A generator keeps filters on these columns from being pushed below the
+    # fold, which would evaluate it twice.
+    df = items.select("*", F.explode(F.array(scalar_struct(spec, item_col))).alias("_scalars"))
+    return df.select(*[c for c in items.columns], "_scalars.*")
+
+
+def object_type_sql(spec: EntitySpec, obj_col: str = "obj") -> str:
+    name = f"try_element_at({ident(obj_col)}.Name, 1)"
+    if not spec.objects:
+        return "CAST(NULL AS STRING)"
+    return f"CASE WHEN {name} IN {in_list(spec.object_type_names)} THEN {name} END"
 
 
-def object_values(spec: EntitySpec, obj: Column) -> tuple[Column, Column]:
+def object_values_sql(spec: EntitySpec, obj_col: str = "obj") -> str:
+    """The object's declared type's field values in spec order; null for an
+    undeclared type. Only the matching type's fields are folded."""
+    if not spec.objects:
+        return "CAST(NULL AS ARRAY<STRING>)"
+    name = f"try_element_at({ident(obj_col)}.Name, 1)"
+    branches = " ".join(
+        f"WHEN {name} = {lit(o.name)} THEN {attribute_fold_sql(ident(obj_col) + '.Attribute', o.fields, True)}"
+        for o in spec.objects)
+    return f"CASE {branches} END"
+
+
+def object_values(spec: EntitySpec, obj_col: str = "obj") -> tuple[Column, Column]:
     """(object_type, values) of a child object: the declared type name, or null
     for an undeclared type, and that type's field values in spec order."""
-    name = first(obj["Name"])
-    otype = None
-    values = None
-    for o in spec.objects:
-        vals = attribute_fold(obj["Attribute"], o.fields, as_array=True)
-        otype = F.when(name == o.name, F.lit(o.name)) if otype is None else otype.when(name == o.name, F.lit(o.name))
-        values = F.when(name == o.name, vals) if values is None else values.when(name == o.name, vals)
-    if otype is None:
-        return F.lit(None).cast("string"), F.lit(None).cast("array<string>")
-    return otype, values
+    return F.expr(object_type_sql(spec, obj_col)), F.expr(object_values_sql(spec, obj_col))
 
 
 def version_id(ingest_ms: Column, *parts: Column) -> Column:
@@ -304,12 +313,12 @@ def change_rows(prepared: DataFrame, spec: EntitySpec, keep: list[str] | None =
     keep = keep if keep is not None else [*IDENTITY, "ingest_ms", "message_type"]
     items = explode_items(prepared, spec, keep)
     header_names = [*spec.header, "ComplexOperId"]
-    per_item = with_scalars(items.select(*keep, *header_names, "item_pos", "EntryName", "Seq", "item"), spec)
+    per_item = with_scalars(items.select(*keep, *header_names, "item_pos", "EntryName", "Seq", "item"), spec, "item")
     objects = F.coalesce(F.col("item.Object"), F.array())
     per_item = per_item.select(*[c for c in per_item.columns if c != "item"], objects.alias("objects"),
                                F.transform(objects, lambda o: first(o["Name"])).alias("object_types"))
     rows = per_item.select("*", F.posexplode_outer("objects").alias("object_pos", "obj"))
-    otype, ovalues = object_values(spec, F.col("obj"))
+    otype, ovalues = object_values(spec, "obj")
     carried = [c for c in per_item.columns if c != "objects"]
     rows = rows.select(*carried, F.coalesce(F.col("object_pos").cast("int"), F.lit(-1)).alias("object_pos"),
                        first(F.col("obj.Name")).alias("object_name"), otype.alias("object_type"),
@@ -323,9 +332,8 @@ def spread_object_fields(rows: DataFrame, spec: EntitySpec) -> list[Column]:
     type's values, '' for every other field."""
     cols = []
     for o in spec.objects:
-        mine = F.col("object_type") == o.name
         for i, f in enumerate(o.fields):
-            cols.append(F.when(mine, F.col("object_values")[i]).otherwise(F.lit("")).alias(f))
+            cols.append(F.expr(f"CASE WHEN object_type = {lit(o.name)} THEN object_values[{i}] ELSE '' END").alias(f))
     return cols
 
 
@@ -351,8 +359,8 @@ def entity_keys(prepared: DataFrame, spec: EntitySpec, keep: list[str] | None =
     is folded, not the whole item."""
     keep = keep if keep is not None else [*IDENTITY]
     recs = parseable_routed(prepared)
-    keys = F.transform(F.coalesce(F.col("items"), F.array()),
-                       lambda i: attribute_fold(i["Attribute"], [spec.key])[spec.key])
+    fold = attribute_fold_sql("i.Attribute", [spec.key])
+    keys = F.expr(f"transform(coalesce(items, array()), i -> {fold}.{ident(spec.key)})")
     df = recs.select(*keep, keys.alias("_keys"))
     last = F.try_element_at(F.filter("_keys", lambda k: k != ""), F.lit(-1))
     return df.select(*keep, F.coalesce(last, F.lit("")).alias(spec.key), F.size("_keys").cast("int").alias("n_items"))
@@ -365,4 +373,4 @@ def item_keys(prepared: DataFrame, spec: EntitySpec, keep: list[str] | None = No
     recs = parseable_routed(prepared)
     df = recs.select(*keep, F.posexplode(F.coalesce(F.col("items"), F.array())).alias("item_pos", "item"))
     return df.select(*keep, F.col("item_pos").cast("int").alias("item_pos"),
-                     attribute_fold(F.col("item.Attribute"), [spec.key])[spec.key].alias(spec.key))
+                     attribute_fold("item.Attribute", [spec.key])[spec.key].alias(spec.key))

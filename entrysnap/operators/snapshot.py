@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entrysnap.functions.sqltext import ident, lit
 from entrysnap.spec import EntitySpec
 
 RECORD_SEPARATOR = "#\n"
@@ -55,7 +56,7 @@ def latest_non_empty(rows: DataFrame, spec: EntitySpec, columns: list[str] | Non
     aggregate is partially computed before the shuffle and a hot entity costs
     one buffer per map task, not one list."""
     columns = columns or [c for c in spec.merged_columns]
-    aggs = [F.coalesce(F.max_by(F.col(c), F.when(F.col(c) != "", F.col("ord"))), F.lit("")).alias(c)
+    aggs = [F.expr(f"coalesce(max_by({ident(c)}, CASE WHEN {ident(c)} != '' THEN ord END), '')").alias(c)
             for c in columns if c != spec.key]
     merged = keyed(rows, spec, keep_blank_key).groupBy(spec.key).agg(*aggs)
     return merged.select(*columns) if spec.key in columns else merged
@@ -76,14 +77,13 @@ def collect_history(rows: DataFrame, spec: EntitySpec) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _per_type(spec: EntitySpec, pick) -> Column:
-    expr = None
-    for o in spec.objects:
-        v = pick(o)
-        if v is None:
-            continue
-        cond = F.col("object_type") == o.name
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return expr if expr is not None else F.lit(None)
+    """CASE over object_type: ``pick(o)`` gives the SQL text for type o, or
+    None to leave that type null."""
+    branches = [(o.name, pick(o)) for o in spec.objects]
+    branches = [(n, v) for n, v in branches if v is not None]
+    if not branches:
+        return F.lit(None)
+    return F.expr("CASE " + " ".join(f"WHEN object_type = {lit(n)} THEN {v}" for n, v in branches) + " END")
 
 
 def render_record(values: Column) -> Column:
@@ -98,13 +98,15 @@ def object_versions(rows: DataFrame, spec: EntitySpec, presence: str = "id",
     flag), ``present`` (id, or with presence='first_field' the type's first
     field, is non-empty), ``record`` text, ``version`` and ``ord``."""
     vals = F.col("object_values")
-    oid = _per_type(spec, lambda o: vals[o.fields.index(o.id_field)])
-    deleted = _per_type(spec, lambda o: (vals[o.fields.index(o.delete_flag)] == "true")
-                        if o.delete_flag else F.lit(False))
-    first_field = _per_type(spec, lambda o: vals[0])
+
+    def at(o, f):
+        return f"object_values[{o.fields.index(f)}]"
+    oid = _per_type(spec, lambda o: at(o, o.id_field))
+    deleted = _per_type(spec, lambda o: f"{at(o, o.delete_flag)} = 'true'" if o.delete_flag else "false")
+    first_field = _per_type(spec, lambda o: "object_values[0]")
     present = (first_field if presence == "first_field" else oid) != ""
     objs = keyed(rows, spec, keep_blank_key).where(F.col("object_type").isNotNull())
-    flag = _per_type(spec, lambda o: vals[o.fields.index(o.delete_flag)] if o.delete_flag else None)
+    flag = _per_type(spec, lambda o: at(o, o.delete_flag) if o.delete_flag else None)
     sender = F.col("From") if "From" in rows.columns else F.lit("")
     return objs.select(spec.key, "object_type", oid.alias("object_id"), F.col(spec.version).alias("version"),
                        F.coalesce(deleted, F.lit(False)).alias("deleted"), present.alias("present"),

@@ -25,6 +25,19 @@ def to_ms(t: datetime | int) -> int:
     return int(t.timestamp() * 1000)
 
 
+def spread_small_input(df: DataFrame, key: list[str]) -> DataFrame:
+    """Hash-partition an input on its identity when its scan yields fewer
+    splits than the cluster has cores, so parsing uses every core.
+
+    A large input already scans as many splits and is left alone, so no
+    shuffle of raw payloads is added at scale. Partitioning on the record
+    identity also lets a later de-duplication on it skip its own shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
+        return df.repartition(cores, *key)
+    return df
+
+
 @dataclass
 class Inputs:
     """The tables of one data folder, with the spec and routes read once."""
@@ -45,7 +58,7 @@ class Inputs:
         t = read_topic(self.spark, self.folder)
         if as_of is not None and lookback_ms is not None:
             t = snap.filter_lookback(t, to_ms(as_of), lookback_ms)
-        return t
+        return spread_small_input(t, msg.IDENTITY)
 
     def prepared(self, as_of=None, lookback_ms: int | None = LOOKBACK_MS, distinct: bool = False) -> DataFrame:
         """Topic records decoded, routed, parsed and validated, optionally
