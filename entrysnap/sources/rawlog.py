@@ -86,6 +86,9 @@ class RawLog:
                   f"PARTITIONED BY (ingest_date) LOCATION {lit(self.location)}")
 
     def read(self) -> DataFrame:
+        # Appends may come from another session (a stream's micro-batches run
+        # in a cloned one), so drop any cached file listing first.
+        self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
     def append(self, rows: DataFrame) -> None:

@@ -90,12 +90,21 @@ class EntitySpec:
         """Build from spec-table rows (dicts or Rows) with column_name,
         change_position, section, object_type, role and snapshot_position."""
         rows = [r.asDict() if hasattr(r, "asDict") else dict(r) for r in rows]
-        fields = sorted((r for r in rows if r.get("change_position") is not None),
-                        key=lambda r: r["change_position"])
+
+        def pos(i_r):
+            i, r = i_r
+            # Order by change position, else snapshot position, else table order.
+            for k in ("change_position", "snapshot_position"):
+                v = r.get(k)
+                if v is not None and v == v:
+                    return (0, float(v), i)
+            return (1, 0.0, i)
+
+        fields = [r for _, r in sorted(enumerate(rows), key=pos) if r["section"] != "collection"]
         by_section: dict[str, list[dict]] = {}
         for r in fields:
             by_section.setdefault(r["section"], []).append(r)
-        version = by_section["version"][0]["column_name"]
+        version = by_section["version"][0]["column_name"] if by_section.get("version") else "ts"
         header = tuple(r["column_name"] for r in by_section.get("header", []))
         item_fields = tuple(r["column_name"] for r in by_section.get("item", []))
         scalars = tuple(r["column_name"] for r in by_section.get("scalar", []))
@@ -103,7 +112,9 @@ class EntitySpec:
         order: list[str] = []
         per_type: dict[str, list[dict]] = {}
         for r in by_section.get("object", []):
-            t = r["object_type"]
+            t = r.get("object_type")
+            if t is None:
+                continue
             if t not in per_type:
                 order.append(t)
                 per_type[t] = []
@@ -112,11 +123,14 @@ class EntitySpec:
         for t in order:
             rs = per_type[t]
             ids = [r["column_name"] for r in rs if r["role"] == "id"]
+            if not ids:
+                raise ValueError(f"object type {t!r} has no id field")
             flags = [r["column_name"] for r in rs if r["role"] == "delete_flag"]
             objects.append(ObjectType(t, tuple(r["column_name"] for r in rs), ids[0],
                                       flags[0] if flags else None))
         return cls(header=header, scalars=scalars, objects=tuple(objects),
-                   key=keys[0] if keys else scalars[0], version=version, item_fields=item_fields)
+                   key=keys[0] if keys else scalars[0], version=version,
+                   item_fields=item_fields or ("ComplexOperId", "EntryName", "Seq"))
 
     @classmethod
     def from_table(cls, spec_df: DataFrame) -> "EntitySpec":

@@ -22,7 +22,7 @@ def _spec(folder):
     return EntitySpec.from_rows(pq.read_table(f"{folder}/spec_fields.parquet").to_pylist())
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_flag_malformed_matches_model(spark, scale):
     folder = data_dir(scale)
     _, rejects = model.flatten(_records(folder), _spec(folder))
@@ -41,7 +41,7 @@ def test_version_ids_match_model(spark, scale):
     assert got == want
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_snapshot_matches_model(spark, scale):
     folder = data_dir(scale)
     spec = _spec(folder)
