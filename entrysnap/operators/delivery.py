@@ -116,6 +116,17 @@ def error_rate_by_hour(outcomes: DataFrame) -> DataFrame:
                       F.col("timeouts").cast("bigint"), (F.col("failures") / F.col("attempts")).alias("failure_rate"))
 
 
+# Reference SQL (DuckDB, tables as views) of error_rate_by_hour's result.
+ERROR_RATE_BY_HOUR_SQL = """
+WITH a AS (SELECT DISTINCT * FROM delivery_outcomes)
+SELECT endpoint_url, CAST((epoch_ms(attempted_at) // 3600000) % 24 AS INTEGER) AS hour,
+       count(*) AS attempts, count(*) FILTER (WHERE outcome <> 'ok') AS failures,
+       count(*) FILTER (WHERE outcome = 'timeout') AS timeouts,
+       (count(*) FILTER (WHERE outcome <> 'ok')) / count(*) AS failure_rate
+FROM a GROUP BY 1, 2
+"""
+
+
 def latency_quantiles(outcomes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per endpoint: exact count and approximate p50/p95/p99 of elapsed ms of
     successful attempts; the rank error is at most n / ``accuracy``."""

@@ -79,6 +79,19 @@ def gateway_ack_summary(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("clients").cast("bigint"))
 
 
+# Reference SQL (DuckDB, tables as views) of gateway_resend_detection's result.
+RESEND_DETECTION_SQL = """
+SELECT b.request_id,
+       arg_max(a.request_id, struct_pack(t := epoch_ms(a.received_at), id := a.request_id)) AS earlier_request_id,
+       min(epoch_ms(b.received_at) - epoch_ms(a.received_at)) AS gap_ms
+FROM gateway_requests b JOIN gateway_requests a
+  ON a.client_addr = b.client_addr AND a.envelope = b.envelope
+ AND (a.received_at < b.received_at OR (a.received_at = b.received_at AND a.request_id < b.request_id))
+ AND epoch_ms(b.received_at) - epoch_ms(a.received_at) <= 60000
+GROUP BY b.request_id
+"""
+
+
 def gateway_resend_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Requests repeating an earlier request's exact envelope from the same
     client within a minute, with the latest such earlier request."""
