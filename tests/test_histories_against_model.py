@@ -69,3 +69,20 @@ def test_collect_history(spark):
     got = {r.LoginName: (r.n_rows, r.first_ms, r.last_ms, list(r.versions))
            for r in snapshot_jobs.collect_history(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_entity_activity_top_k(spark, scale):
+    folder = data_dir(scale)
+    spec = _spec(folder)
+    rows, _ = model.flatten(_records(folder), spec)
+    per = {}
+    for r in rows:
+        if r[spec.key] != "":
+            c = per.setdefault(r[spec.key], [0, set()])
+            c[0] += 1
+            c[1].add((r["topic"], r["partition"], r["offset"]))
+    ranked = sorted(per.items(), key=lambda kv: (-kv[1][0], kv[0].encode("utf-8")))[:100]
+    want = [(i + 1, k, v[0], len(v[1])) for i, (k, v) in enumerate(ranked)]
+    got = [tuple(r) for r in snapshot_jobs.entity_activity_top_k(spark, folder).orderBy("rank").collect()]
+    assert got == want
