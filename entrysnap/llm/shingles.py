@@ -9,13 +9,16 @@ SHINGLE_WORDS = 5
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\v\f\r")] = True
 _BASE = 0x9E3779B97F4A7C15
-_VALUE = np.random.default_rng(5).integers(1, 2 ** 63, 256, dtype=np.uint64)
+#: Random codes of the byte values; with the powers below they hash any part of a
+#: text from two running sums.
+BYTE_CODES = np.random.default_rng(5).integers(1, 2 ** 63, 256, dtype=np.uint64)
 
 #: Powers of the (odd) base and of its inverse modulo 2**64, as far as needed so far.
 _powers = {k: np.ones(1, np.uint64) for k in (1, -1)}
 
 
-def _power(sign: int, n: int) -> np.ndarray:
+def powers(sign: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of the base (``sign`` 1) or of its inverse (-1)."""
     if len(_powers[sign]) < n:
         steps = np.full(max(n, 1 << 16), pow(_BASE, sign, 2 ** 64), np.uint64)
         steps[0] = 1
@@ -36,8 +39,8 @@ def word_codes(text: str) -> np.ndarray:
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * _power(1, len(data)), out=total[1:])
-    return mixed((total[ends] - total[starts]) * _power(-1, len(data) + 1)[starts])
+    np.cumsum(BYTE_CODES[data] * powers(1, len(data)), out=total[1:])
+    return mixed((total[ends] - total[starts]) * powers(-1, len(data) + 1)[starts])
 
 
 def shingle_codes(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
