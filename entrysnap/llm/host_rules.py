@@ -96,17 +96,15 @@ def rejected_hosts(measured: DataFrame, host: str, max_failures: float = MAX_HOS
     return hosts.where(shrunk > max_failures).select("host")
 
 
-def apply_rules(docs: DataFrame, text: str = "text", host: str = "source", keep_text: bool = False) -> DataFrame:
-    """``docs`` with the counts, ``base_failed`` and ``kept``.
+def apply_rules(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """``docs`` without its text, but with the counts, ``base_failed`` and ``kept``.
 
     ``kept`` is false if the document itself fails or its host is rejected. A null
     text counts as empty and fails; a document without a host is judged alone.
-    Input columns named like a result are replaced. Without ``keep_text`` the text
-    is dropped once it is measured, so that only counts are stored.
+    Input columns named like a result are replaced; repeated rows stay.
     """
-    results = [*NAMES, "base_failed", "kept"]
-    kept = [c for c in docs.columns if c not in results and (keep_text or c != text)]
-    counted = docs.withColumn("counts_", count_text(text)).select(*kept, "counts_.*")
+    others = [c for c in docs.columns if c not in (*NAMES, "base_failed", "kept", text)]
+    counted = docs.withColumn("counts_", count_text(text)).select(*others, "counts_.*")
     measured = saved(counted.withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words"))),
                      "quality-counts")
     bad = rejected_hosts(measured, host).select(F.col("host").alias("host_"))
@@ -114,6 +112,12 @@ def apply_rules(docs: DataFrame, text: str = "text", host: str = "source", keep_
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("host_").isNull()).drop("host_")
 
 
+def well_formed(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that ``apply_rules`` keeps, with all their columns."""
+    boxed = docs.select(F.col(text).alias("text"), F.col(host).alias("host"), F.struct("*").alias("row"))
+    return apply_rules(boxed, "text", "host").where("kept").select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and whether the quality rules keep it."""
     return apply_rules(documents(spark, folder, "doc_id", "text", "source")).select("doc_id", *NAMES, "base_failed", "kept")

@@ -194,6 +194,14 @@ def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True))))
 
 
+def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One row of ``docs`` for each class of near duplicates, with all its columns. Rows
+    without an id all stay."""
+    kept = duplicate_groups(docs.select("doc_id", "text"), threshold).where("kept").select("doc_id").distinct()
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id IS NULL")).select(*docs.columns))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return duplicate_groups(documents(spark, folder, "doc_id", "text"))

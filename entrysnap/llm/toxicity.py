@@ -126,6 +126,11 @@ class ToxicityModel:
         return (scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
                 .select(*(c for c in docs.columns if c not in ("score", "predicted")), "score", "predicted"))
 
+    def without_toxic(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """The rows of ``docs`` that are not predicted toxic, with all their columns."""
+        boxed = docs.select(F.col(text).alias("text"), F.struct("*").alias("row"))
+        return self.score(boxed).where("predicted = 0").select("row.*")
+
     def _raw(self, featured: DataFrame) -> DataFrame:
         return self.trees.transform(featured).withColumn("raw_", vector_to_array("probability_")[1])
 
