@@ -32,8 +32,8 @@ LEXICON_TERMS = 400
 #: A lexicon term occurs in so many toxic training documents at least, of which
 #: so large a share is toxic.
 MIN_TOXIC, MIN_SHARE = 4, 0.8
-#: Word beginnings that count as terms beside the whole word.
-BEGINNINGS = (4, 5)
+#: Lengths of word beginnings that count as terms beside the whole word.
+BEGINNINGS = (4, 5, 6, 7)
 
 #: English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta tes vous votre "
@@ -137,18 +137,18 @@ class ToxicityModel:
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, allowed: Column, label: str = "toxic",
                          limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learns from about ``limit`` labelled documents for which ``allowed`` holds. Half
-    of them teach the lexicon, the others the trees and the calibration, so that
-    the trees see the lexicon work on texts it was not taken from."""
+    """Learns from about ``limit`` labelled documents for which ``allowed`` holds. The
+    trees see each half of them with the lexicon of the other half, so that they learn
+    how well it tells texts it was not taken from."""
     training = saved(training_documents(docs, labels, label, allowed, limit), "toxicity-training")
     n, toxic = training.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if toxic in (0, n):
         return ToxicityModel([], None, None, toxic / n if n else 0.0)
     half = F.pmod(F.xxhash64("text"), F.lit(2))
-    lexicon = learn_lexicon(training.where(half == 0))
-    featured = saved(with_features(training.where(half == 1), lexicon).select("doc_id", "label", "features_"), "toxicity-features")
-    if featured.select("label").distinct().count() < 2:
-        return ToxicityModel([], None, None, toxic / n)
+    halves = [training.where(F.coalesce(half, F.lit(0)) == k) for k in (0, 1)]
+    crossed = [with_features(halves[k], learn_lexicon(halves[1 - k])) for k in (0, 1)]
+    featured = saved(crossed[0].union(crossed[1]).select("doc_id", "label", "features_"), "toxicity-features")
+    lexicon = learn_lexicon(training)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
     names = {"featuresCol": "features_", "labelCol": "label"}
     boosting = (GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=7, predictionCol="class_", **names)
