@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,12 @@ ANCHOR = 24
 #: Bytes before an anchor that a string of 50 bytes around it can reach.
 BEFORE = MATCH - ANCHOR
 WIDTH = BEFORE + MATCH
+#: A string of 50 bytes around an anchor has so many bytes on one side of it at least.
+SIDE = BEFORE // 2
+
+#: Anchors meet in groups by hash, so many for each shuffle partition. A task has one
+#: group in memory at a time.
+GROUPS_PER_PARTITION = 8
 
 #: Anchors that a task gathers before it passes them on.
 ANCHORS_AT_ONCE = 1_000_000
@@ -55,11 +62,12 @@ def _extreme(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return choose(values[:len(values) - (width - size)], values[width - size:]) if width > size else values
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of a text: position, hash, and hash of the surroundings."""
+def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The anchors of a text: position, hash, hash of the surroundings, and hashes of
+    the anchor with the ``SIDE`` bytes before and after it."""
     n = len(data) - ANCHOR + 1
     if len(data) < MATCH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), *(np.zeros(0, np.uint64) for _ in range(4))
     words = [np.ndarray((n,), "<u8", data, k, (1,)) for k in range(0, ANCHOR, 8)]
     codes = np.zeros(n, np.uint64)
     for w in words:
@@ -71,9 +79,13 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found = np.flatnonzero(_extreme(np.maximum, np.concatenate([edge, least, edge]), width) == codes)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * powers(1, len(data)), out=total[1:])
-    start, end = np.maximum(found - BEFORE, 0), np.minimum(found + MATCH, len(data))
-    around = (total[end] - total[start]) * powers(-1, len(data) + 1)[start]
-    return found, codes[found], mixed(around + ((found - start) * 128 + end - found).astype(np.uint64))
+
+    def part(before: int, after: int) -> np.ndarray:
+        start, end = np.maximum(found - before, 0), np.minimum(found + after, len(data))
+        code = (total[end] - total[start]) * powers(-1, len(data) + 1)[start]
+        return mixed(code + ((found - start) * 128 + end - found).astype(np.uint64))
+
+    return found, codes[found], part(BEFORE, MATCH), part(SIDE, ANCHOR), part(0, ANCHOR + SIDE)
 
 
 def _lists(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -83,13 +95,18 @@ def _lists(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     return keys[starts], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.ravel(), pa.int32()))
 
 
-def _seen_before(code: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Whether a document with a smaller id has the same code."""
-    order = np.lexsort((doc, code))
-    starts = np.flatnonzero(np.append(True, code[order][1:] != code[order][:-1]))
-    least = np.repeat(doc[order][starts], np.diff(np.append(starts, len(code))))
+def _seen_before(code: np.ndarray, doc: np.ndarray, or_later: bool = False) -> np.ndarray:
+    """Whether a document with a smaller id has the same code, or any other document."""
+    if not len(code):
+        return np.zeros(0, bool)
+    order = np.argsort(code)
+    ordered, owner = code[order], doc[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    least = np.repeat(np.minimum.reduceat(owner, starts), np.diff(np.append(starts, len(code))))
     out = np.empty(len(code), bool)
-    out[order] = doc[order] > least
+    out[order] = owner > least
+    if or_later:
+        out[order] |= np.repeat(np.maximum.reduceat(owner, starts) > least[starts], np.diff(np.append(starts, len(code))))
     return out
 
 
@@ -101,6 +118,8 @@ def _settled(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(keys), spans, none], names=["doc_id", "spans", "asked"])
 
 
+#: An anchor as it is passed on; of its hashes 32 bits are enough but for ``around``.
+CLAIM = np.dtype([("doc", "<i8"), ("around", "<u8"), ("place", "<i4"), ("code", "<u4"), ("left", "<u4"), ("right", "<u4")])
 CLAIMS = "shard long, doc_id long, spans array<int>, claims binary"
 
 
@@ -112,9 +131,9 @@ def find_anchors(texts: DataFrame, shards: int) -> DataFrame:
         waiting, n = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                place, code, around = anchors(text_bytes(text.as_py()))
-                waiting.append((np.full(len(place), doc_id), place, code, around))
-                n += len(place)
+                found = anchors(text_bytes(text.as_py()))
+                waiting.append((np.full(len(found[0]), doc_id), *found))
+                n += len(found[0])
                 if n >= ANCHORS_AT_ONCE:
                     yield from pass_on(waiting)
                     waiting, n = [], 0
@@ -122,7 +141,7 @@ def find_anchors(texts: DataFrame, shards: int) -> DataFrame:
             yield from pass_on(waiting)
 
     def pass_on(waiting: list[tuple]) -> Iterator[pa.RecordBatch]:
-        doc, place, code, around = (np.concatenate(x) for x in zip(*waiting))
+        doc, place, code, around, left, right = (np.concatenate(x) for x in zip(*waiting))
         seen = _seen_before(around, doc)
         if seen.any():
             done = _settled(doc[seen], place[seen])
@@ -132,9 +151,11 @@ def find_anchors(texts: DataFrame, shards: int) -> DataFrame:
         order = np.argsort(np.where(seen, shards, shard), kind="stable")[:len(seen) - int(seen.sum())]
         keys = shard[order]
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
-        blobs = [b"".join((doc[i].astype("<i8").tobytes(), place[i].astype("<i4").tobytes(),
-                           (code[i] >> np.uint64(32)).astype("<u4").tobytes(), around[i].tobytes()))
-                 for i in np.split(order, starts[1:])]
+        claims = np.empty(len(doc), CLAIM)
+        claims["doc"], claims["place"], claims["around"] = doc, place, around
+        for name, values in (("code", code), ("left", left), ("right", right)):
+            claims[name] = values >> np.uint64(32)
+        blobs = [claims[i].tobytes() for i in np.split(order, starts[1:])]
         yield pa.record_batch([pa.array(keys[starts]), pa.nulls(len(starts), pa.int64()), pa.nulls(len(starts), SPANS),
                                pa.array(blobs, pa.binary())], names=["shard", "doc_id", "spans", "claims"])
 
@@ -149,22 +170,17 @@ def settle_anchors(claims: DataFrame) -> DataFrame:
         schema = pa.schema([("doc_id", pa.int64()), ("spans", SPANS), ("asked", SPANS)])
         passed = table.filter(pc.is_valid(table["spans"]))
         out = [pa.table([passed["doc_id"], passed["spans"], pa.nulls(len(passed), SPANS)], schema=schema)]
-        parts = []
-        for blob in table["claims"].drop_null():
-            raw, n = blob.as_buffer(), len(blob.as_buffer()) // 24
-            parts.append((np.frombuffer(raw, "<i8", n), np.frombuffer(raw, "<i4", n, 8 * n),
-                          np.frombuffer(raw, "<u4", n, 12 * n), np.frombuffer(raw, "<u8", n, 16 * n)))
-        if parts:
-            doc, place, code, around = (np.concatenate(x) for x in zip(*parts))
-            seen = _seen_before(around, doc)
+        claims = [np.frombuffer(blob.as_buffer(), CLAIM) for blob in table["claims"].drop_null()]
+        if claims:
+            claims = np.concatenate(claims)
+            doc, place, code = (np.ascontiguousarray(claims[c]) for c in ("doc", "place", "code"))
+            seen = _seen_before(np.ascontiguousarray(claims["around"]), doc)
             if seen.any():
                 out.append(pa.Table.from_batches([_settled(doc[seen], place[seen].astype(np.int64))]).cast(schema))
-            order = np.argsort(code, kind="stable")
-            starts = np.flatnonzero(np.append(True, code[order][1:] != code[order][:-1]))
-            size = np.diff(np.append(starts, len(code)))
-            shared = np.minimum.reduceat(doc[order], starts) < np.maximum.reduceat(doc[order], starts)
-            open_ = order[np.repeat(shared, size)]
-            open_ = open_[~seen[open_]]
+            # Others can only share a string if they share the anchor with one of its sides.
+            sides = (code.astype(np.uint64) << np.uint64(32) | claims[c] for c in ("left", "right"))
+            shared = np.logical_or(*(_seen_before(x, doc, or_later=True) for x in sides))
+            open_ = np.flatnonzero(shared & ~seen)
             if len(open_):
                 open_ = open_[np.argsort(doc[open_], kind="stable")]
                 keys, asked = _lists(doc[open_], np.column_stack([place[open_], code[open_].view("<i4")]))
@@ -179,13 +195,12 @@ def cut_surroundings(asked: DataFrame, shards: int) -> DataFrame:
     ``asked`` has doc_id, text and the lists that ask for the text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = np.arange(WIDTH)
         for batch in batches:
             found = []
             for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 place, code = wanted.values.to_numpy().reshape(-1, 2).T
                 data = np.concatenate([np.full(BEFORE, GAP, np.uint8), text_bytes(text.as_py()), np.full(MATCH, GAP, np.uint8)])
-                found.append((np.full(len(place), doc_id), place, code, data[place[:, None] + columns]))
+                found.append((np.full(len(place), doc_id), place, code, sliding_window_view(data, WIDTH)[place]))
             if not found:
                 continue
             doc, place, code, around = (np.concatenate(x) for x in zip(*found))
@@ -270,11 +285,13 @@ def removed_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     them hold for all, so ids should be unique.
     """
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = partitions * GROUPS_PER_PARTITION
     path = job_folder(spark, "documents")
     name = f"documents_{path[-12:]}"
-    docs.write.bucketBy(shards, "doc_id").option("path", path).saveAsTable(name)
+    docs.write.bucketBy(partitions, "doc_id").option("path", path).saveAsTable(name)
     table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name: the files are in a folder of their own
     texts = table.where("doc_id IS NOT NULL").select("doc_id", "text")
 
     settled = saved(settle_anchors(find_anchors(texts, shards)), "settled-anchors")

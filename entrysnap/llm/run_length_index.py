@@ -16,13 +16,13 @@ import numpy as np
 GAP = 255
 
 
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the keys, and each key's place among the distinct ones."""
-    order = np.argsort(keys, kind="stable")
-    new = np.diff(keys[order], prepend=keys[order[:1]]) != 0
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct ones."""
+    order = np.argsort(keys)
+    ordered = keys[order]
     ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(new)
-    return order, ranks
+    ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1])[:len(keys)])
+    return ranks
 
 
 class RunLengthIndex:
@@ -34,18 +34,20 @@ class RunLengthIndex:
         keys = np.zeros(n, np.uint64)
         for k in range(8):
             keys = keys << np.uint64(8) | padded[k:k + n]
-        order, ranks = _ranks(keys)
+        ranks = _ranks(keys)
         #: For each position a number that positions share if ``match`` bytes agree.
         self.strings = None
         depth = 8
         while depth < 128:
             if 2 * depth >= match > depth:
-                self.strings = _ranks(self._pairs(ranks, match - depth))[1]
+                self.strings = _ranks(self._pairs(ranks, match - depth))
             if ranks.max(initial=0) == n - 1 and self.strings is not None:
                 break
-            order, ranks = _ranks(self._pairs(ranks, depth))
+            ranks = _ranks(self._pairs(ranks, depth))
             depth *= 2
 
+        # Positions that still agree keep their order, as those before them do then.
+        order = np.argsort(ranks, kind="stable")
         before = text[order - 1]
         ends = np.flatnonzero(np.append(before[1:] != before[:-1], True))
         starts = np.append(0, ends[:-1] + 1)
