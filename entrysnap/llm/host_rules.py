@@ -80,10 +80,11 @@ def rejected_hosts(measured: DataFrame, host: str, max_failures: float = MAX_HOS
     """The hosts whose shrunk failure rate is above ``max_failures``.
 
     The prior's mean and strength come from the spread of the hosts' rates, less
-    what chance alone explains.
+    what chance alone explains. The hosts' counts are stored, so that Spark knows
+    their size when it plans how to join them.
     """
-    hosts = (measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
-             .agg(F.count(F.lit(1)).alias("n"), F.count_if("base_failed").alias("failed")))
+    hosts = saved(measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.count_if("base_failed").alias("failed")), "host-counts")
     rate = F.col("failed") / F.col("n")
     spread = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance"),
                        F.avg(1 / F.col("n")).alias("noise")).first()
@@ -97,16 +98,16 @@ def rejected_hosts(measured: DataFrame, host: str, max_failures: float = MAX_HOS
 
 
 def apply_rules(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """``docs`` without its text, but with the counts, ``base_failed`` and ``kept``.
+    """``docs`` with the counts of its texts, ``base_failed`` and ``kept``.
 
     ``kept`` is false if the document itself fails or its host is rejected. A null
     text counts as empty and fails; a document without a host is judged alone.
-    Input columns named like a result are replaced; repeated rows stay.
+    Input columns named like a result are replaced; repeated rows stay. Texts are
+    read twice, for the hosts and for the result, rather than stored in between.
     """
-    others = [c for c in docs.columns if c not in (*NAMES, "base_failed", "kept", text)]
+    others = [c for c in docs.columns if c not in (*NAMES, "base_failed", "kept")]
     counted = docs.withColumn("counts_", count_text(text)).select(*others, "counts_.*")
-    measured = saved(counted.withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words"))),
-                     "quality-counts")
+    measured = counted.withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
     bad = rejected_hosts(measured, host).select(F.col("host").alias("host_"))
     judged = measured.join(bad, F.col(host) == F.col("host_"), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("host_").isNull()).drop("host_")

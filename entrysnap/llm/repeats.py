@@ -16,7 +16,7 @@ a smaller id. Only a few places of each text have to meet those of others:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -110,6 +110,19 @@ def _seen_before(code: np.ndarray, doc: np.ndarray, or_later: bool = False) -> n
     return out
 
 
+def _columns(blobs: list[pa.Buffer], kinds: Iterable[str]) -> list[np.ndarray]:
+    """The columns that each blob has one after the other."""
+    kinds = [np.dtype(k) for k in kinds]
+    parts = []
+    for blob in blobs:
+        n, at = len(blob) // sum(k.itemsize for k in kinds), 0
+        parts.append([])
+        for k in kinds:
+            parts[-1].append(np.frombuffer(blob, k, n, at))
+            at += n * k.itemsize
+    return [np.concatenate(x) for x in zip(*parts)]
+
+
 def _settled(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     """Rows that carry the surroundings of settled anchors as removed spans."""
     order = np.argsort(doc, kind="stable")
@@ -118,8 +131,9 @@ def _settled(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(keys), spans, none], names=["doc_id", "spans", "asked"])
 
 
-#: An anchor as it is passed on; of its hashes 32 bits are enough but for ``around``.
-CLAIM = np.dtype([("doc", "<i8"), ("around", "<u8"), ("place", "<i4"), ("code", "<u4"), ("left", "<u4"), ("right", "<u4")])
+#: An anchor as it is passed on. The other hashes only count together with ``code`` and
+#: the shard, which has further bits of it.
+CLAIM = {"doc": "<i8", "place": "<i4", "code": "<u4", "around": "<u4", "left": "<u2", "right": "<u2"}
 CLAIMS = "shard long, doc_id long, spans array<int>, claims binary"
 
 
@@ -151,11 +165,11 @@ def find_anchors(texts: DataFrame, shards: int) -> DataFrame:
         order = np.argsort(np.where(seen, shards, shard), kind="stable")[:len(seen) - int(seen.sum())]
         keys = shard[order]
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
-        claims = np.empty(len(doc), CLAIM)
-        claims["doc"], claims["place"], claims["around"] = doc, place, around
-        for name, values in (("code", code), ("left", left), ("right", right)):
-            claims[name] = values >> np.uint64(32)
-        blobs = [claims[i].tobytes() for i in np.split(order, starts[1:])]
+        claims = {"doc": doc, "place": place, "code": code >> np.uint64(32), "around": around >> np.uint64(32),
+                  "left": left >> np.uint64(48), "right": right >> np.uint64(48)}
+        claims = [claims[name].astype(kind) for name, kind in CLAIM.items()]
+        # Column after column: that compresses better.
+        blobs = [b"".join(c[i].tobytes() for c in claims) for i in np.split(order, starts[1:])]
         yield pa.record_batch([pa.array(keys[starts]), pa.nulls(len(starts), pa.int64()), pa.nulls(len(starts), SPANS),
                                pa.array(blobs, pa.binary())], names=["shard", "doc_id", "spans", "claims"])
 
@@ -170,16 +184,16 @@ def settle_anchors(claims: DataFrame) -> DataFrame:
         schema = pa.schema([("doc_id", pa.int64()), ("spans", SPANS), ("asked", SPANS)])
         passed = table.filter(pc.is_valid(table["spans"]))
         out = [pa.table([passed["doc_id"], passed["spans"], pa.nulls(len(passed), SPANS)], schema=schema)]
-        claims = [np.frombuffer(blob.as_buffer(), CLAIM) for blob in table["claims"].drop_null()]
-        if claims:
-            claims = np.concatenate(claims)
-            doc, place, code = (np.ascontiguousarray(claims[c]) for c in ("doc", "place", "code"))
-            seen = _seen_before(np.ascontiguousarray(claims["around"]), doc)
+        blobs = [blob.as_buffer() for blob in table["claims"].drop_null()]
+        if blobs:
+            doc, place, code, around, left, right = _columns(blobs, CLAIM.values())
+            # With the code each hash has 64 bits, or 48 for a side, where a chance match is harmless.
+            around, left, right = (code.astype(np.uint64) << np.uint64(32) | x for x in (around, left, right))
+            seen = _seen_before(around, doc)
             if seen.any():
                 out.append(pa.Table.from_batches([_settled(doc[seen], place[seen].astype(np.int64))]).cast(schema))
             # Others can only share a string if they share the anchor with one of its sides.
-            sides = (code.astype(np.uint64) << np.uint64(32) | claims[c] for c in ("left", "right"))
-            shared = np.logical_or(*(_seen_before(x, doc, or_later=True) for x in sides))
+            shared = _seen_before(left, doc, or_later=True) | _seen_before(right, doc, or_later=True)
             open_ = np.flatnonzero(shared & ~seen)
             if len(open_):
                 open_ = open_[np.argsort(doc[open_], kind="stable")]
@@ -248,12 +262,8 @@ def compare_surroundings(cuts: DataFrame) -> DataFrame:
     """Removed spans (doc_id, spans) from surroundings that differ."""
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = []
-        for blob in table["around"]:
-            raw, n = blob.as_buffer(), len(blob.as_buffer()) // (16 + WIDTH)
-            parts.append((np.frombuffer(raw, "<i8", n), np.frombuffer(raw, "<i4", n, 8 * n), np.frombuffer(raw, "<i4", n, 12 * n),
-                          np.frombuffer(raw, np.uint8, n * WIDTH, 16 * n).reshape(n, WIDTH)))
-        doc, place, code, around = (np.concatenate(x) for x in zip(*parts))
+        doc, place, code, around = _columns([blob.as_buffer() for blob in table["around"]], ("<i8", "<i4", "<i4", f"V{WIDTH}"))
+        around = around.view(np.uint8).reshape(-1, WIDTH)
         row, column = np.nonzero(np.diff(repeated_strings(doc, code, around).astype(np.int8), prepend=0, append=0))
         # Runs of neighbouring strings: the first one's start, and the last one's end.
         row, first, last = row[::2], column[::2], column[1::2] - 1
