@@ -26,7 +26,7 @@ from entrysnap.llm.storage import documents
 from entrysnap.llm.tokens import tokenizer_json
 
 #: Entries a process keeps in each table of known words; beyond, it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 LONGEST_KNOWN = 64
 #: Tokens that are decoded at a time.
 DECODED_AT_ONCE = 65_536

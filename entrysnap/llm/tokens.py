@@ -18,7 +18,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 #: Entries a process keeps in each table of known words; beyond, it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 #: Longer words are encoded each time, so the tables stay small.
 LONGEST_KNOWN = 64
 

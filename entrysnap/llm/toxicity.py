@@ -39,6 +39,9 @@ BEGINNINGS = (4, 5, 6, 7)
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta tes vous votre "
                           "ti tú tus usted ustedes vosotros".split())
 
+#: Entries in the table of known words; beyond, it starts anew.
+KNOWN_WORDS = 100_000
+
 #: Words within this distance of a pronoun are near it.
 NEAR = 5
 
@@ -83,7 +86,7 @@ def text_features(text: str | None, known: dict[str, bool], lexicon: frozenset[s
     hits = []
     for i, w in enumerate(words):
         if (toxic := known.get(w)) is None:
-            if len(known) > 1_000_000:
+            if len(known) >= KNOWN_WORDS:
                 known.clear()
             toxic = known[w] = not lexicon.isdisjoint(terms(w))
         if toxic:
