@@ -13,14 +13,14 @@ from __future__ import annotations
 import codecs
 import hashlib
 import json
-import unicodedata
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from entrysnap.llm.storage import documents
 from entrysnap.llm.tokens import tokenizer_json
@@ -31,9 +31,9 @@ LONGEST_KNOWN = 64
 #: Tokens that are decoded at a time.
 DECODED_AT_ONCE = 65_536
 
-#: What the tokenizer file's splitter keeps: contractions, runs of letters, single
-#: digits and runs of other signs; white space only separates.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: What the tokenizer file's splitter keeps of ASCII text: contractions, runs of
+#: letters, single digits and runs of other signs; white space only separates.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 
 
 def byte_letters() -> list[str]:
@@ -133,10 +133,12 @@ class BytePairCodec:
     def __init__(self, definition: str):
         parts = json.loads(definition)
         model = parts["model"]
+        #: Only its normalizer and splitter are used, as they know its version of Unicode.
+        self.rules = Tokenizer.from_str(definition)
         merges = (tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"])
         self.transducer = MergeTransducer(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.special_parts = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
+        self.special_parts = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.token_bytes = {i: t.encode() for t, i in (model["vocab"] | self.special).items()}
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
@@ -155,10 +157,10 @@ class BytePairCodec:
             table[key] = ids
 
     def _plain(self, text: str) -> bytes:
-        if not text.isascii():
-            # Letters are lowered one by one: a sigma stays the same at a word's end.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return b"".join(map(self._word, WORDS.findall(text.lower())))
+        if text.isascii():
+            return b"".join(map(self._word, ASCII_WORDS.findall(text.lower())))
+        text = self.rules.normalizer.normalize_str(text)
+        return b"".join(self._word(text[a:b]) for _, (a, b) in self.rules.pre_tokenizer.pre_tokenize_str(text))
 
     def _chunk(self, chunk: str) -> bytes:
         if (ids := self.chunks.get(chunk)) is None:
