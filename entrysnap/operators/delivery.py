@@ -1,4 +1,4 @@
-"""Forwarding to downstream services: sending envelopes through a transport,
+"""Forwarding to receiving systems: sending envelopes through a transport,
 delivery state per record, and failure statistics.
 
 Sending runs inside tasks with ``mapInArrow``: each task opens its transport

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entrysnap.operators.messages import IDENTITY
+from entrysnap.operators.components import connected_components
 from entrysnap.spec import EntitySpec
 
 
@@ -37,7 +38,7 @@ def scalar_value_history(rows: DataFrame, spec: EntitySpec) -> DataFrame:
                                                *[F.col(c).alias(f"v_{c}") for c in cols])
     long = unpivot_columns(base, [key, "ingest_ms", "ord", "version"], [f"v_{c}" for c in cols])
     long = (long.where(F.col("value") != "")
-                .withColumn("column_name", F.substring(F.col("column_name"), 3, 1000)))
+                .withColumn("column_name", F.expr("substring(column_name, 3)")))
     w = Window.partitionBy(key, "column_name").orderBy("ord")
     starts = long.withColumn("prev", F.lag("value").over(w)).where(
         F.col("prev").isNull() | (F.col("prev") != F.col("value")))
@@ -53,7 +54,7 @@ def attribute_change_counts(rows: DataFrame, spec: EntitySpec) -> DataFrame:
     items = item_rows(rows)
     base = items.select(key, "ord", *[F.col(c).alias(f"v_{c}") for c in spec.scalars])
     long = unpivot_columns(base, [key, "ord"], [f"v_{c}" for c in spec.scalars])
-    long = long.where(F.col("value") != "").withColumn("column_name", F.substring("column_name", 3, 1000))
+    long = long.where(F.col("value") != "").withColumn("column_name", F.expr("substring(column_name, 3)"))
     w = Window.partitionBy(key, "column_name").orderBy("ord")
     flagged = long.withColumn("changed", F.lag("value").over(w).isNull() | (F.lag("value").over(w) != F.col("value")))
     counts = flagged.groupBy("column_name").agg(
@@ -255,38 +256,11 @@ def duplicate_candidates(snapshot: DataFrame, spec: EntitySpec) -> DataFrame:
     return agg.select("login_a", "login_b", shared.alias("shared"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, checkpoint: bool = True,
-                         max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest node id of its connected component.
-
-    ``edges`` (src, dst) links nodes; ``nodes`` (id, is_label) lists every node
-    and whether its id may serve as a label. Labels propagate by alternating
-    min-aggregations until no label changes; lineage is cut each round."""
-    e = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    e = e.distinct()
-    labels = nodes.select("id", F.when(F.col("is_label"), F.col("id")).alias("label"))
-    for _ in range(max_rounds):
-        nbr = (e.join(labels, e.src == labels.id).where(F.col("label").isNotNull())
-               .groupBy("dst").agg(F.min("label").alias("nl")))
-        new = (labels.join(nbr, labels.id == nbr.dst, "left")
-               .select("id", F.when(F.col("label").isNull(), F.col("nl"))
-                       .when(F.col("nl").isNull(), F.col("label"))
-                       .otherwise(F.least("label", "nl")).alias("label")))
-        new = new.checkpoint() if checkpoint else new.cache()
-        changed = (new.alias("n").join(labels.alias("o"), "id")
-                   .where(~F.col("n.label").eqNullSafe(F.col("o.label"))).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def _only_digits(c: Column) -> Column:
     return F.regexp_replace(c, r"\D", "")
 
 
-def linked_person_groups(snapshot: DataFrame, current_objects: DataFrame, spec: EntitySpec,
-                         checkpoint: bool = True) -> DataFrame:
+def linked_person_groups(snapshot: DataFrame, current_objects: DataFrame, spec: EntitySpec) -> DataFrame:
     """Connected groups of persons linked by a shared Snils or Inn, or by a
     relative's or child's Snils equal to another person's Snils."""
     key = spec.key
@@ -305,14 +279,13 @@ def linked_person_groups(snapshot: DataFrame, current_objects: DataFrame, spec:
     edges = snils_edges.unionByName(inn_edges)
     if rel is not None:
         # A relative's Snils links only to a person who has it as their own.
-        owned = snils_edges.select(F.substring("n", 3, 1000).alias("s")).distinct()
+        owned = snils_edges.select(F.expr("substring(n, 3)").alias("s")).distinct()
         rel_edges = rel.join(owned, "s", "left_semi").select("p", F.concat(F.lit("s:"), "s").alias("n"))
         edges = edges.unionByName(rel_edges)
-    persons = snapshot.select(F.col(key).alias("id"), F.lit(True).alias("is_label"))
-    id_nodes = edges.select(F.concat(F.lit("\u0000"), "n").alias("id"), F.lit(False).alias("is_label")).distinct()
-    e = edges.select(F.col("p").alias("src"), F.concat(F.lit("\u0000"), "n").alias("dst"))
-    labels = connected_components(e, persons.unionByName(id_nodes), checkpoint)
-    people = labels.join(persons.select("id"), "id", "left_semi")
+    # Numbers sort after every login, so the least node of a group is a person.
+    linked = connected_components(edges.select(F.col("p").alias("src"), F.concat(F.lit("\U0010ffff"), "n").alias("dst")))
+    people = (snapshot.select(F.col(key).alias("id")).join(linked, "id", "left")
+              .select("id", F.coalesce("component", "id").alias("label")))
     sizes = people.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return people.join(sizes, "label").select(F.col("id").alias(key), F.col("label").alias("group_id"),
                                               F.col("group_size").cast("bigint"))

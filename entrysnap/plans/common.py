@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from entrysnap.operators import messages as msg
 from entrysnap.operators import snapshot as snap
@@ -25,19 +26,6 @@ def to_ms(t: datetime | int) -> int:
     return int(t.timestamp() * 1000)
 
 
-def spread_small_input(df: DataFrame, key: list[str]) -> DataFrame:
-    """Hash-partition an input on its identity when its scan yields fewer
-    splits than the cluster has cores, so parsing uses every core.
-
-    A large input already scans as many splits and is left alone, so no
-    shuffle of raw payloads is added at scale. Partitioning on the record
-    identity also lets a later de-duplication on it skip its own shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < cores:
-        return df.repartition(cores, *key)
-    return df
-
-
 @dataclass
 class Inputs:
     """The tables of one data folder, with the spec and routes read once."""
@@ -54,20 +42,21 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    def topic(self, as_of=None, lookback_ms: int | None = LOOKBACK_MS) -> DataFrame:
+    def topic(self, as_of=None, lookback_ms: int | None = LOOKBACK_MS, until=None) -> DataFrame:
+        """Topic records, with ``as_of`` those within the lookback horizon before it, and
+        with ``until`` those that had arrived by then."""
         t = read_topic(self.spark, self.folder)
         if as_of is not None and lookback_ms is not None:
             t = snap.filter_lookback(t, to_ms(as_of), lookback_ms)
-        return spread_small_input(t, msg.IDENTITY)
+        if until is not None:
+            t = t.where(F.col("timestamp") < F.timestamp_millis(F.lit(to_ms(until) + 1)))
+        return t
 
-    def prepared(self, as_of=None, lookback_ms: int | None = LOOKBACK_MS, distinct: bool = False) -> DataFrame:
-        """Topic records decoded, routed, parsed and validated, optionally
-        within the lookback horizon and de-duplicated on record identity."""
-        t = self.topic(as_of, lookback_ms)
-        if distinct:
-            t = t.dropDuplicates(msg.IDENTITY)
-        return msg.prepare_records(t, self.spec, self.routes.root_types)
+    def prepared(self, as_of=None, lookback_ms: int | None = LOOKBACK_MS, until=None) -> DataFrame:
+        """Topic records decoded, routed, parsed and validated. Replayed copies are still
+        there: they are dropped from what a job returns, which is smaller to shuffle."""
+        return msg.prepare_records(self.topic(as_of, lookback_ms, until), self.spec, self.routes.root_types)
 
-    def change_rows(self, as_of=None, lookback_ms: int | None = LOOKBACK_MS, distinct: bool = False,
+    def change_rows(self, as_of=None, lookback_ms: int | None = LOOKBACK_MS, until=None,
                     keep: list[str] | None = None) -> DataFrame:
-        return msg.change_rows(self.prepared(as_of, lookback_ms, distinct), self.spec, keep)
+        return msg.change_rows(self.prepared(as_of, lookback_ms, until), self.spec, keep)

@@ -1,5 +1,5 @@
 """Gateway and relay jobs: acknowledging and unwrapping SOAP requests,
-publishing them, rendering envelopes for downstream services, auditing,
+publishing them, rendering envelopes for receiving systems, auditing,
 forwarding and delivery reporting."""
 
 from __future__ import annotations

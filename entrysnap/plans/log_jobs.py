@@ -164,8 +164,9 @@ def quarantine_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages written to a quarantine table; counts per day and
     reason, with their share of the day's records."""
     inp = Inputs.load(spark, folder)
-    prep = _distinct_prepared(inp)
-    dated = rec.with_ingest_date(prep.select(*ID, "ingest_ms", "payload", "reject_reason"))
+    rejected = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
+    prep = inp.prepared().select(*ID, "ingest_ms", rejected.alias("payload"), "reject_reason").dropDuplicates(ID)
+    dated = rec.with_ingest_date(prep)
     bad = dated.where(F.col("reject_reason").isNotNull())
     bad.repartition("ingest_date").write.partitionBy("ingest_date").parquet(job_folder(spark, "quarantine"))
     per_day = dated.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("all_records"))

@@ -17,8 +17,9 @@ ID = msg.IDENTITY
 DEFAULT_TRAIN_UNTIL = datetime(2026, 11, 15, tzinfo=timezone.utc)
 
 
-def _prepared(inp: Inputs) -> DataFrame:
-    return msg.prepare_records(inp.topic().dropDuplicates(ID), inp.spec, inp.routes.root_types)
+def _shapes(inp: Inputs) -> DataFrame:
+    """Each record's shape once."""
+    return message_shape(inp.prepared()).dropDuplicates(ID)
 
 
 def _sender_col() -> F.Column:
@@ -29,7 +30,7 @@ def _sender_col() -> F.Column:
 def approx_distinct_persons_per_day(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct persons per day and sender (HyperLogLog++)."""
     inp = Inputs.load(spark, folder)
-    parsed = msg.parseable_routed(_prepared(inp)).select(*ID, "ingest_ms", "items", "message_type",
+    parsed = msg.parseable_routed(inp.prepared()).select(*ID, "ingest_ms", "items", "message_type",
                                                          _sender_col().alias("sender"))
     keys = msg.item_keys(parsed, inp.spec, [*ID, "ingest_ms", "sender"]).where(F.col(inp.spec.key) != "")
     return (keys.groupBy(utc_date(F.col("ingest_ms")).alias("ingest_date"), "sender")
@@ -40,7 +41,7 @@ def approx_top_persons(spark: SparkSession, folder: str, k: int = 20) -> DataFra
     """The heaviest persons by messages; counts aggregate partially on every
     task, so a hot person costs one counter per task."""
     inp = Inputs.load(spark, folder)
-    keys = msg.item_keys(msg.parseable_routed(_prepared(inp)), inp.spec).where(F.col(inp.spec.key) != "")
+    keys = msg.item_keys(msg.parseable_routed(inp.prepared()), inp.spec).where(F.col(inp.spec.key) != "")
     pairs = keys.select(*ID, inp.spec.key).dropDuplicates([*ID, inp.spec.key])
     counts = pairs.groupBy(inp.spec.key).agg(F.count(F.lit(1)).alias("count_est"))
     top = counts.orderBy(F.col("count_est").desc(), F.col(inp.spec.key)).limit(k)
@@ -54,10 +55,10 @@ def approx_payload_size_quantiles(spark: SparkSession, folder: str, accuracy: in
     and the exact maximum."""
     inp = Inputs.load(spark, folder)
     from entrysnap.functions.text import normalize_payload, utf8_text
-    recs = inp.topic().where(F.col("value").isNotNull()).select(*ID, "value").dropDuplicates(ID)
     mtype = msg.message_type_of(normalize_payload(utf8_text(F.col("value"))), inp.routes.root_types)
-    sized = recs.select(F.coalesce(mtype, F.lit("none")).alias("message_type"),
-                        F.octet_length("value").cast("bigint").alias("size"))
+    sized = (inp.topic().where(F.col("value").isNotNull())
+             .select(*ID, F.coalesce(mtype, F.lit("none")).alias("message_type"),
+                     F.octet_length("value").cast("bigint").alias("size")).dropDuplicates(ID))
     agg = sized.groupBy("message_type").agg(F.count(F.lit(1)).alias("n"),
                                             F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy).alias("q"),
                                             F.max("size").alias("max_bytes"))
@@ -66,7 +67,7 @@ def approx_payload_size_quantiles(spark: SparkSession, folder: str, accuracy: in
                       F.col("max_bytes").cast("bigint"))
 
 
-def message_shape(inp: Inputs, prepared: DataFrame) -> DataFrame:
+def message_shape(prepared: DataFrame) -> DataFrame:
     """Per record: size, item, attribute and object counts, sender, hour and
     weekday of arrival."""
     n_attrs = F.expr("aggregate(coalesce(items, array()), 0, (acc, i) -> acc + coalesce(size(i.Attribute), 0))")
@@ -88,23 +89,20 @@ def delivery_failure_model(spark: SparkSession, folder: str, train_until=DEFAULT
     logistic regression trained on earlier records' first attempts."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
     from entrysnap.plans.common import to_ms
     inp = Inputs.load(spark, folder)
     first = (inp.table("delivery_outcomes").where(F.col("attempt") == 1).dropDuplicates([*ID, "attempt"])
              .select(*ID, "endpoint_url", (F.col("outcome") != "ok").cast("double").alias("label")))
-    data = message_shape(inp, _prepared(inp)).join(first, ID)
-    # Category values become feature names, which must not be empty.
-    data = (data.withColumn("log_bytes", F.log1p("bytes"))
-                .withColumn("sender", F.when(F.col("sender") == "", F.lit("(none)")).otherwise(F.col("sender"))))
+    data = _shapes(inp).join(first, ID)
+    data = data.withColumn("log_bytes", F.log1p("bytes"))
     cats = ["message_type", "sender", "endpoint_url"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
-                                handleInvalid="keep"))
+    # Hashing needs no list of all senders.
+    stages = [FeatureHasher(inputCols=cats, outputCol="hashed", numFeatures=4096)]
     nums = ["log_bytes", "n_items", "n_attributes", "n_objects", "hour", "weekday"]
     stages.append(VectorAssembler(inputCols=nums, outputCol="nums"))
     stages.append(StandardScaler(inputCol="nums", outputCol="nums_s"))
-    stages.append(VectorAssembler(inputCols=["nums_s", *[f"{c}_oh" for c in cats]], outputCol="features"))
+    stages.append(VectorAssembler(inputCols=["nums_s", "hashed"], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
     cut = to_ms(train_until)
     train = data.where(F.col("ingest_ms") < cut)
@@ -115,23 +113,24 @@ def delivery_failure_model(spark: SparkSession, folder: str, train_until=DEFAULT
 
 
 def message_volume_forecast(spark: SparkSession, folder: str, history_days: int = 28) -> DataFrame:
-    """Next-day message count per sender: the mean of the last seven days,
-    scaled by the sender's weekday profile over the history."""
+    """Next-day message count per sender: the mean of the last seven days, scaled by the
+    sender's weekday profile over the history (whole weeks). A sender that was silent
+    for seven days gets 0."""
     inp = Inputs.load(spark, folder)
-    shapes = message_shape(inp, _prepared(inp)).select("sender", utc_date(F.col("ingest_ms")).alias("day"))
+    shapes = _shapes(inp).select("sender", utc_date(F.col("ingest_ms")).alias("day"))
     daily = shapes.groupBy("sender", "day").agg(F.count(F.lit(1)).alias("messages"))
     last_day = daily.agg(F.max("day").alias("last_day"))
     d = daily.crossJoin(F.broadcast(last_day)).where(F.col("day") > F.date_sub("last_day", history_days))
-    recent = (d.where(F.col("day") > F.date_sub("last_day", 7)).groupBy("sender")
-              .agg((F.sum("messages") / 7.0).alias("recent_mean")))
-    prof = d.groupBy("sender", F.dayofweek("day").alias("wd")).agg(F.avg("messages").alias("wd_mean"))
-    overall = d.groupBy("sender").agg((F.sum("messages") / float(history_days)).alias("all_mean"))
-    target = last_day.select(F.date_add("last_day", 1).alias("forecast_date"))
-    t = recent.join(overall, "sender").crossJoin(F.broadcast(target))
-    t = t.join(prof, (t.sender == prof.sender) & (F.dayofweek("forecast_date") == prof.wd), "left").drop(prof.sender)
-    factor = F.coalesce(F.col("wd_mean") / F.col("all_mean"), F.lit(1.0))
-    return t.select("sender", "forecast_date", (F.col("recent_mean") * factor).alias("forecast_messages"),
-                    "recent_mean")
+    # Days without messages count as 0 in every mean, so all divide by calendar days.
+    next_day = F.date_add("last_day", 1)
+    sums = d.groupBy("sender", next_day.alias("forecast_date")).agg(
+        F.sum("messages").alias("total"),
+        F.sum(F.when(F.col("day") > F.date_sub("last_day", 7), F.col("messages")).otherwise(0)).alias("recent"),
+        F.sum(F.when(F.dayofweek("day") == F.dayofweek(next_day), F.col("messages")).otherwise(0)).alias("same_weekday"))
+    recent_mean = F.col("recent") / 7.0
+    factor = (F.col("same_weekday") / (history_days / 7.0)) / (F.col("total") / float(history_days))
+    return sums.select("sender", "forecast_date", (recent_mean * factor).alias("forecast_messages"),
+                       recent_mean.alias("recent_mean"))
 
 
 def payload_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +138,7 @@ def payload_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     largest absolute z-score over log size and item, attribute and object
     counts."""
     inp = Inputs.load(spark, folder)
-    s = message_shape(inp, _prepared(inp)).withColumn("log_bytes", F.log1p("bytes"))
+    s = _shapes(inp).withColumn("log_bytes", F.log1p("bytes"))
     feats = ["log_bytes", "n_items", "n_attributes", "n_objects"]
     stats = s.groupBy("sender").agg(*[F.avg(f).alias(f"{f}_m") for f in feats],
                                     *[F.stddev_pop(f).alias(f"{f}_s") for f in feats])

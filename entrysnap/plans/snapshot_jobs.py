@@ -23,8 +23,9 @@ def _rows(inp: Inputs, lookback) -> DataFrame:
     return inp.change_rows(DEFAULT_AS_OF if lookback == "default" else lookback, LOOKBACK_MS)
 
 
-def snapshot_of(inp: Inputs, as_of=DEFAULT_AS_OF, lookback_ms: int = LOOKBACK_MS, legacy: bool = False) -> DataFrame:
-    return snap.build_snapshot(inp.change_rows(as_of, lookback_ms), inp.spec, legacy=legacy)
+def snapshot_of(inp: Inputs, as_of=DEFAULT_AS_OF, lookback_ms: int = LOOKBACK_MS, legacy: bool = False,
+                until=None) -> DataFrame:
+    return snap.build_snapshot(inp.change_rows(as_of, lookback_ms, until), inp.spec, legacy=legacy)
 
 
 def build_snapshot(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, lookback_ms: int = LOOKBACK_MS,
@@ -142,9 +143,18 @@ def attribute_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, folder: str, t1=DEFAULT_DIFF_FROM, t2=DEFAULT_AS_OF) -> DataFrame:
-    """Changed columns per person between the snapshots as of t1 and t2."""
+    """Changed columns per person between the snapshots as they stood at t1 and t2."""
     inp = Inputs.load(spark, folder)
-    return prof.snapshot_diff(snapshot_of(inp, t1), snapshot_of(inp, t2), inp.spec)
+    return prof.snapshot_diff(*(snapshot_of(inp, t, until=t) for t in (t1, t2)), inp.spec)
+
+
+def snapshot_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_DIFF_FROM, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
+    """The snapshot as it stood at a given time, its message and item columns as one list."""
+    inp = Inputs.load(spark, folder)
+    listed = [*inp.spec.header, *inp.spec.item_fields]
+    table = snapshot_of(inp, as_of, lookback_ms, until=as_of)
+    others = [c for c in table.columns if c not in (inp.spec.version, *listed)]
+    return table.select(inp.spec.version, F.array(*(c for c in table.columns if c in listed)).alias("header"), *others)
 
 
 def validate_snapshot_formats(spark: SparkSession, folder: str) -> DataFrame:

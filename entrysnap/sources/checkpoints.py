@@ -3,6 +3,7 @@ folder the cluster names in ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; it must be set by the cluster (or, in
-    tests, by the caller)."""
+    """The session's checkpoint folder, which a cluster must name. Without a cluster one
+    below the temporary folder will do."""
     d = checkpoint_dir(spark)
+    if not d and spark.sparkContext.master.split("[")[0] == "local":
+        d = tempfile.mkdtemp(prefix="entrysnap-checkpoints-")
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if not spark.sparkContext.getCheckpointDir():

@@ -12,10 +12,6 @@ from entrysnap.spec import EntitySpec
 TOPIC_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
                 "timestamp TIMESTAMP, timestampType INT")
 
-# A configuration table larger than this is not configuration; refuse it
-# rather than pull it onto the driver.
-MAX_CONFIG_ROWS = 10_000
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -30,16 +26,9 @@ def read_topic(spark: SparkSession, folder: str, name: str = "entry_topic") -> D
     return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(folder, name))
 
 
-def _small_collect(df: DataFrame, what: str):
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
-
-
 def load_spec(spark: SparkSession, folder: str, name: str = "spec_fields") -> EntitySpec:
     """The entity spec from its table (one row per column)."""
-    return EntitySpec.from_rows(_small_collect(read_table(spark, folder, name), "spec table"))
+    return EntitySpec.from_rows(read_table(spark, folder, name).collect())
 
 
 @dataclass(frozen=True)
@@ -78,4 +67,4 @@ class Routes:
 
 
 def load_routes(spark: SparkSession, folder: str, name: str = "forward_routes") -> Routes:
-    return Routes.from_rows(_small_collect(read_table(spark, folder, name), "routes table"))
+    return Routes.from_rows(read_table(spark, folder, name).collect())

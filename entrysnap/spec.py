@@ -111,10 +111,16 @@ class EntitySpec:
         keys = [r["column_name"] for r in by_section.get("scalar", []) if r["role"] == "entity_key"]
         order: list[str] = []
         per_type: dict[str, list[dict]] = {}
-        for r in by_section.get("object", []):
-            t = r.get("object_type")
+        object_fields = by_section.get("object", [])
+        types = [r.get("object_type") for r in object_fields]
+        for i, r in enumerate(object_fields):
+            t = types[i]
             if t is None:
-                continue
+                # The fields of a type stand together, so its neighbours tell.
+                around = {next((x for x in side if x), None) for side in (types[i::-1], types[i:])}
+                if len(around) > 1 or None in around:
+                    raise ValueError(f"object field {r['column_name']!r} has no object type")
+                t = around.pop()
             if t not in per_type:
                 order.append(t)
                 per_type[t] = []
