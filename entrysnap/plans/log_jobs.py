@@ -168,7 +168,7 @@ def quarantine_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     prep = inp.prepared().select(*ID, "ingest_ms", rejected.alias("payload"), "reject_reason").dropDuplicates(ID)
     dated = rec.with_ingest_date(prep)
     bad = dated.where(F.col("reject_reason").isNotNull())
-    bad.repartition("ingest_date").write.partitionBy("ingest_date").parquet(job_folder(spark, "quarantine"))
+    bad.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(job_folder(spark, "quarantine"))
     per_day = dated.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("all_records"))
     counts = bad.groupBy("ingest_date", "reject_reason").agg(F.count(F.lit(1)).alias("rejected"))
     out = counts.join(per_day, "ingest_date")

@@ -93,19 +93,21 @@ class RawLog:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows whose identity the log does not hold yet; a replay, in
-        the batch or of an earlier append, is stored once. The check joins on
-        the ingest date too, so only the touched partitions are read."""
+        the batch or of an earlier append, is stored once. Only the partitions of
+        the rows' dates are read for that, and a day's rows are written by as many
+        tasks as they need."""
         fresh = rows.dropDuplicates(self.key)
-        existing = self.read().select("ingest_date", *self.key)
+        days = [r.ingest_date for r in rows.select("ingest_date").distinct().collect()]
+        existing = self.read().where(F.col("ingest_date").isin(days)).select("ingest_date", *self.key)
         new = fresh.join(existing, ["ingest_date", *self.key], "left_anti")
         columns = [f.split()[0] for f in self.schema.split(", ")]
-        new.select(*columns).repartition("ingest_date").write.insertInto(self.table)
+        new.select(*columns).hint("rebalance", "ingest_date").write.insertInto(self.table)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions present in ``rows`` with exactly those rows,
         leaving other partitions alone (idempotent backfill)."""
         columns = [f.split()[0] for f in self.schema.split(", ")]
-        (rows.dropDuplicates(self.key).select(*columns).repartition("ingest_date").write
+        (rows.dropDuplicates(self.key).select(*columns).hint("rebalance", "ingest_date").write
              .option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True))
 
     def partitions(self) -> list[str]:
