@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of 50 bytes that also occurs in a document with
 a smaller id. Only a few places of each text have to meet those of others:
 
-1. Anchors. In every 50 bytes the 24-byte string with the least hash is an anchor,
+1. Anchors. In every 50 bytes the 16-byte string with the least hash is an anchor,
    so two equal strings of 50 bytes have the same anchor at the same place.
 2. An anchor whose whole surroundings (all strings of 50 bytes around it) occur
    around the same anchor in an earlier document is settled by a hash.
@@ -32,7 +32,7 @@ from entrysnap.llm.storage import documents, saved
 from entrysnap.sources.checkpoints import job_folder
 
 MATCH = 50
-ANCHOR = 24
+ANCHOR = 16
 #: Bytes before an anchor that a string of 50 bytes around it can reach.
 BEFORE = MATCH - ANCHOR
 WIDTH = BEFORE + MATCH
@@ -299,7 +299,7 @@ def removed_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     shards = partitions * GROUPS_PER_PARTITION
     path = job_folder(spark, "documents")
     name = f"documents_{path[-12:]}"
-    docs.write.bucketBy(partitions, "doc_id").option("path", path).saveAsTable(name)
+    docs.write.bucketBy(partitions, "doc_id").options(path=path, compression="zstd").saveAsTable(name)
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only its name: the files are in a folder of their own
     texts = table.where("doc_id IS NOT NULL").select("doc_id", "text")

@@ -46,8 +46,12 @@ class RunLengthIndex:
             ranks = _ranks(self._pairs(ranks, depth))
             depth *= 2
 
-        # Positions that still agree keep their order, as those before them do then.
-        order = np.argsort(ranks, kind="stable")
+        if ranks.max(initial=-1) == n - 1:
+            order = np.empty(n, np.int64)
+            order[ranks] = np.arange(n)
+        else:
+            # Positions that still agree keep their order, as those before them do then.
+            order = np.argsort(ranks, kind="stable")
         before = text[order - 1]
         ends = np.flatnonzero(np.append(before[1:] != before[:-1], True))
         starts = np.append(0, ends[:-1] + 1)
