@@ -44,6 +44,14 @@ class RecordedOutcomeTransport(Transport):
         return hint if hint is not None else "timeout"
 
 
+class UnreachableTransport(Transport):
+    """A stand-in for a gateway that cannot be reached: it fails on opening, and with it
+    the job that wanted to send."""
+
+    def __init__(self):
+        raise ConnectionError("the gateway cannot be reached")
+
+
 def idempotency_key() -> F.Column:
     return F.concat_ws(":", *(F.col(c).cast("string") for c in IDENTITY))
 

@@ -12,10 +12,11 @@ from entrysnap.operators import delivery as dl
 from entrysnap.operators import documents as doc
 from entrysnap.operators import messages as msg
 from entrysnap.plans.common import Inputs
-from entrysnap.sources.checkpoints import job_folder
+from entrysnap.sources.checkpoints import ensure_checkpoint_dir, job_folder
 from entrysnap.sources.topicsink import write_topic_records
 
 ID = msg.IDENTITY
+ATTEMPT_COLUMNS = [*ID, "attempt", "attempted_at", "endpoint_url", "outcome"]
 
 
 # ---------------------------------------------------------------------------
@@ -97,7 +98,8 @@ def gateway_resend_detection(spark: SparkSession, folder: str) -> DataFrame:
     client within a minute, with the latest such earlier request."""
     from pyspark.sql import Window
     inp = Inputs.load(spark, folder)
-    req = inp.table("gateway_requests").select("request_id", "client_addr", "envelope",
+    # A digest stands for the envelope, so no envelope is moved or sorted.
+    req = inp.table("gateway_requests").select("request_id", "client_addr", F.sha2("envelope", 256).alias("envelope"),
                                                F.unix_millis("received_at").alias("ms"))
     w = Window.partitionBy("client_addr", "envelope").orderBy("ms", "request_id")
     prev = req.select("request_id", "ms", F.lag("request_id").over(w).alias("earlier_request_id"),
@@ -185,32 +187,47 @@ def _routed(inp: Inputs) -> DataFrame:
     return recs.select(*ID, mtype.alias("message_type")).where(F.col("message_type").isNotNull())
 
 
-def delivery_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivery state of every routable record."""
-    inp = Inputs.load(spark, folder)
-    return dl.delivery_state(_routed(inp), inp.table("delivery_outcomes"))
+def _outcomes(inp: Inputs, table: str | None) -> DataFrame:
+    """All known attempts: those of the data folder and those in a lasting table."""
+    known = inp.table("delivery_outcomes").select(*ATTEMPT_COLUMNS)
+    if table and inp.spark.catalog.tableExists(table):
+        known = known.unionByName(inp.spark.table(table))
+    return known
 
 
-def _undelivered(inp: Inputs) -> DataFrame:
-    state = dl.delivery_state(_routed(inp), inp.table("delivery_outcomes")).where(~F.col("delivered"))
-    urls = F.create_map(*[x for r in inp.routes.routes for x in (F.lit(r.message_type), F.lit(r.endpoint_url))])
-    return state.select(*ID, "message_type", F.try_element_at(urls, F.col("message_type")).alias("endpoint_url"),
-                        "last_outcome", (F.col("attempts") + 1).cast("int").alias("next_attempt"))
+def delivery_status(spark: SparkSession, folder: str, outcomes_table: str | None = None) -> DataFrame:
+    """Delivery state of every routable record, counting the attempts that re-sending
+    has added to ``outcomes_table``."""
+    inp = Inputs.load(spark, folder)
+    return dl.delivery_state(_routed(inp), _outcomes(inp, outcomes_table))
+
 
+def resend_failed_deliveries(spark: SparkSession, folder: str, outcomes_table: str | None = None,
+                             transport_factory=dl.RecordedOutcomeTransport) -> DataFrame:
+    """Records never delivered, re-rendered and re-sent with their idempotency key.
 
-def resend_failed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Records never delivered, re-rendered and re-sent with their idempotency
-    key; the new outcomes are appended to an outcomes table."""
+    New outcomes are appended to ``outcomes_table``, which the next run reads, so what
+    has been delivered is not sent again; without a name the run has a table of its own.
+    A record that does not render is listed but not sent, and no attempt is noted."""
     inp = Inputs.load(spark, folder)
-    todo = _undelivered(inp)
-    env = all_rendered(inp, _prepared(inp)).select(*ID, "envelope")
-    to_send = todo.join(env, ID, "left").select(*ID, "endpoint_url", dl.idempotency_key().alias("idempotency_key"),
-                                                "envelope", F.lit(None).cast("string").alias("hint"), "next_attempt")
-    statuses = dl.send_envelopes(to_send, dl.RecordedOutcomeTransport)
-    attempts = statuses.join(to_send.select(*ID, "next_attempt"), ID).select(
+    state = dl.delivery_state(_routed(inp), _outcomes(inp, outcomes_table)).where(~F.col("delivered"))
+    urls = F.create_map(*[x for r in inp.routes.routes for x in (F.lit(r.message_type), F.lit(r.endpoint_url))])
+    ensure_checkpoint_dir(spark)
+    # Stored, as the outcomes that it is read from change below.
+    todo = state.select(*ID, "message_type", F.try_element_at(urls, F.col("message_type")).alias("endpoint_url"),
+                        "last_outcome", (F.col("attempts") + 1).cast("int").alias("next_attempt")).checkpoint()
+    failed = inp.topic().join(todo.select(*ID), ID, "left_semi").dropDuplicates(ID)
+    prepared = msg.prepare_records(failed, inp.spec, inp.routes.root_types)
+    to_send = all_rendered(inp, prepared).where("envelope IS NOT NULL").select(
+        *ID, "endpoint_url", dl.idempotency_key().alias("idempotency_key"), "envelope")
+    sent = dl.send_envelopes(to_send, transport_factory).select(*ID, F.col("status").alias("outcome"))
+    attempts = sent.join(todo, ID).select(
         *ID, F.col("next_attempt").alias("attempt"), F.current_timestamp().alias("attempted_at"), "endpoint_url",
-        F.col("status").alias("outcome"))
-    attempts.write.mode("append").parquet(job_folder(spark, "delivery_outcomes"))
+        "outcome")
+    if outcomes_table:
+        attempts.write.mode("append").saveAsTable(outcomes_table)
+    else:
+        attempts.write.parquet(job_folder(spark, "delivery_outcomes"))
     return todo
 
 
@@ -232,7 +249,3 @@ def nest_json(spark: SparkSession, folder: str, paths: dict | None = None) -> Da
                       "person.phone": "MPPhoneMobile"}
     snap = snapshot_of(inp)
     return snap.select(inp.spec.key, doc.nested_json(snap, paths).alias("json"))
-
-
-def ingest_date_of(ms_col: str = "ingest_ms"):
-    return utc_date(F.col(ms_col))

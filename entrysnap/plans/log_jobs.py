@@ -237,8 +237,3 @@ def profile_xml_paths(spark: SparkSession, folder: str) -> DataFrame:
     """How often each element path occurs across parseable messages."""
     inp = Inputs.load(spark, folder)
     return rec.path_profile(_parseable(_distinct_prepared(inp)))
-
-
-def normalized_text(value_col: str = "value"):
-    return normalize_payload(utf8_text(F.col(value_col)))
-

@@ -8,10 +8,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entrysnap.operators import messages as msg
 from entrysnap.operators import profiles as prof
 from entrysnap.operators import snapshot as snap
-from entrysnap.plans.common import DEFAULT_AS_OF, LOOKBACK_MS, Inputs
+from entrysnap.plans.common import DEFAULT_AS_OF, LOOKBACK_MS, Inputs, to_ms
+from entrysnap.sources import rawlog
 from entrysnap.sources.checkpoints import ensure_checkpoint_dir
+from entrysnap.sources.tables import load_spec, read_table
+from entrysnap.sources.versioned import replace_table
+from entrysnap.spec import EntitySpec
 
 # Default earlier point of the snapshot comparison.
 DEFAULT_DIFF_FROM = datetime(2026, 11, 15, tzinfo=timezone.utc)
@@ -151,10 +156,34 @@ def snapshot_diff(spark: SparkSession, folder: str, t1=DEFAULT_DIFF_FROM, t2=DEF
 def snapshot_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_DIFF_FROM, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
     """The snapshot as it stood at a given time, its message and item columns as one list."""
     inp = Inputs.load(spark, folder)
-    listed = [*inp.spec.header, *inp.spec.item_fields]
-    table = snapshot_of(inp, as_of, lookback_ms, until=as_of)
-    others = [c for c in table.columns if c not in (inp.spec.version, *listed)]
-    return table.select(inp.spec.version, F.array(*(c for c in table.columns if c in listed)).alias("header"), *others)
+    return _with_header_list(snapshot_of(inp, as_of, lookback_ms, until=as_of), inp.spec)
+
+
+def _with_header_list(table: DataFrame, spec: EntitySpec) -> DataFrame:
+    listed = [*spec.header, *spec.item_fields]
+    others = [c for c in table.columns if c not in (spec.version, *listed)]
+    return table.select(spec.version, F.array(*(c for c in table.columns if c in listed)).alias("header"), *others)
+
+
+def write_snapshot(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, lookback_ms: int = LOOKBACK_MS,
+                   target: str = "person_snapshot", location: str | None = None,
+                   spec_file: str | None = None) -> DataFrame:
+    """The snapshot computed from the binary message log and stored in the table
+    ``target``, which keeps its former content until the new one is complete.
+
+    Log cells have no topic position, so their row key orders messages of the same
+    millisecond. The spec comes from ``spec_file`` (JSON) if given, else from its table.
+    Returned is the stored table, its message and item columns as one list."""
+    if spec_file:
+        spec = EntitySpec.from_json(spark.read.text(spec_file, wholetext=True).first()[0])
+    else:
+        spec = load_spec(spark, folder)
+    cells = rawlog.decode_cells(read_table(spark, folder, "log_cells"))
+    recent = snap.filter_lookback_ms(cells, to_ms(as_of), lookback_ms)
+    records = recent.select(F.lit("").alias("topic"), F.lit(0).alias("partition"), F.col("row_key_ms").alias("offset"),
+                            "ingest_ms", "payload")
+    rows = msg.change_rows(msg.prepare_records(records, spec, text_col="payload"), spec)
+    return _with_header_list(replace_table(snap.build_snapshot(rows, spec), target, location), spec)
 
 
 def validate_snapshot_formats(spark: SparkSession, folder: str) -> DataFrame:

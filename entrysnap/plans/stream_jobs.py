@@ -4,6 +4,7 @@ folder, then returns the result it wrote."""
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +32,10 @@ def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out + "/data")
 
 
-def _relay(inp: Inputs, out: str) -> rs.Relay:
+def _relay(inp: Inputs, out: str, transport_factory=dl.RecordedOutcomeTransport) -> rs.Relay:
     log = rawlog.RawLog(inp.spark, rawlog.new_table_name("relay_log"), out + "/raw_log")
     hints = dl.first_attempt_outcomes(inp.table("delivery_outcomes"))
-    return rs.Relay(inp.spark, inp.spec, inp.routes, log, out, hints=hints)
+    return rs.Relay(inp.spark, inp.spec, inp.routes, log, out, transport_factory, hints)
 
 
 def relay_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,14 +48,18 @@ def relay_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The relay stopped and started again on the same checkpoint: the second
-    start continues after the last committed batch, so the raw log holds each
-    record exactly once."""
+    """A recovery drill: the relay dies inside a batch, after logging it and before
+    forwarding, because its gateway cannot be reached. Started again on the same
+    checkpoint it repeats that batch and goes on, and the raw log holds each record
+    exactly once."""
     inp = Inputs.load(spark, folder)
     out = job_folder(spark, "relay")
-    relay = _relay(inp, out)
-    relay.run(_stream(inp), out + "/checkpoint")
-    relay.run(_stream(inp), out + "/checkpoint")
+    relay = _relay(inp, out, dl.UnreachableTransport)
+    try:
+        relay.run(_stream(inp), out + "/checkpoint")
+    except StreamingQueryException:
+        relay.transport_factory = dl.RecordedOutcomeTransport
+        relay.run(_stream(inp), out + "/checkpoint")
     return relay.logged().drop("message_type")
 
 

@@ -95,9 +95,15 @@ class RawLog:
         """Append rows whose identity the log does not hold yet; a replay, in
         the batch or of an earlier append, is stored once. Only the partitions of
         the rows' dates are read for that, and a day's rows are written by as many
-        tasks as they need."""
+        tasks as they need.
+
+        The partitions are registered first, so that files left by an append that
+        died before its end are seen, and skipped, by the one that repeats it."""
         fresh = rows.dropDuplicates(self.key)
         days = [r.ingest_date for r in rows.select("ingest_date").distinct().collect()]
+        if days:
+            self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS "
+                           + " ".join(f"PARTITION (ingest_date={lit(str(d))})" for d in days))
         existing = self.read().where(F.col("ingest_date").isin(days)).select("ingest_date", *self.key)
         new = fresh.join(existing, ["ingest_date", *self.key], "left_anti")
         columns = [f.split()[0] for f in self.schema.split(", ")]
@@ -116,16 +122,15 @@ class RawLog:
 
     def compact(self, max_files: int = 1) -> None:
         """Rewrite every date partition into at most ``max_files`` files in a
-        new folder, then repoint the partition at it."""
-        run = uuid.uuid4().hex[:12]
-        columns = [f.split()[0] for f in self.schema.split(", ") if not f.startswith("ingest_date ")]
-        for day in self.partitions():
-            target = f"{self.location}/_compacted/{run}/ingest_date={day}"
-            part = self.read().where(F.col("ingest_date") == F.lit(day).cast("date")).select(*columns)
-            spread = part.repartition(max_files, *self.key) if max_files > 1 else part.coalesce(1)
-            spread.write.parquet(target)
+        new folder, all in one job, then repoint the partitions at them."""
+        target = f"{self.location}/_compacted/{uuid.uuid4().hex[:12]}"
+        rows = self.read()
+        days = [str(r.ingest_date) for r in rows.select("ingest_date").distinct().collect()]
+        file_of_day = F.pmod(F.xxhash64(*self.key), F.lit(max_files))
+        rows.repartition("ingest_date", file_of_day).write.partitionBy("ingest_date").parquet(target)
+        for day in days:
             self.spark.sql(f"ALTER TABLE {self.table} PARTITION (ingest_date={lit(day)}) "
-                           f"SET LOCATION {lit(target)}")
+                           f"SET LOCATION {lit(f'{target}/ingest_date={day}')}")
         self.spark.catalog.refreshTable(self.table)
 
     def purge_before(self, first_kept: str) -> list[str]:

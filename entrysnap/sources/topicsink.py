@@ -25,7 +25,3 @@ def write_topic_records(records: DataFrame, target: str, kafka_options: dict | N
         df.select("key", "value").write.format("kafka").options(**kafka_options).save()
         return
     df.write.mode("append").parquet(target)
-
-
-def published_values(records: DataFrame) -> DataFrame:
-    return records.select(F.col("value").cast("string").alias("value"))

@@ -149,8 +149,19 @@ class EntitySpec:
 
             {"key": "LoginName", "header": [...], "scalars": [...],
              "objects": [{"name": ..., "fields": [...], "id": ..., "delete": ...}]}
+
+        or with the keys of older configuration files, where the lists about objects
+        run side by side and '' means no delete flag::
+
+            {"systeminfo": [...], "singles": [...], "objectnames": [...],
+             "objectkeys": [[...], ...], "mains": [id fields], "dels": [delete flags]}
         """
         d = json.loads(doc) if isinstance(doc, str) else doc
+        if "singles" in d:
+            per_type = zip(d["objectnames"], d["objectkeys"], d["mains"], d["dels"], strict=True)
+            return cls(header=tuple(d["systeminfo"]), scalars=tuple(d["singles"]),
+                       objects=tuple(ObjectType(name, tuple(fields), main, delete or None)
+                                     for name, fields, main, delete in per_type))
         objects = tuple(ObjectType(o["name"], tuple(o["fields"]), o["id"], o.get("delete"))
                         for o in d.get("objects", []))
         return cls(header=tuple(d.get("header", [])), scalars=tuple(d["scalars"]), objects=objects,

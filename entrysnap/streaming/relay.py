@@ -80,7 +80,8 @@ class Relay:
             self.log.append(rawlog.raw_log_rows(batch))
             # 2. Route, render, audit and forward, each written under the batch
             #    id with overwrite, so a replay replaces its own output.
-            prepared = msg.prepare_records(batch.dropDuplicates(ID), self.spec, self.routes.root_types)
+            prepared = msg.prepare_records(self.undelivered(batch.dropDuplicates(ID), batch_id), self.spec,
+                                           self.routes.root_types)
             parts = []
             for r in self.routes.routes:
                 env = doc.render_envelopes(prepared, self.spec, r.message_type, r.namespace_uri)
@@ -104,6 +105,16 @@ class Relay:
         finally:
             batch.unpersist()
 
+    def undelivered(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Without the records that an earlier batch has delivered. Offsets rise with time,
+        so the batch's offset range keeps most files of earlier statuses unread."""
+        if batch_id == 0:
+            return records
+        low, high = records.agg(F.min("offset"), F.max("offset")).first()
+        done = self.spark.read.parquet(f"{self.out_dir}/delivery").where(
+            (F.col("batch") != batch_id) & (F.col("status") == "ok") & F.col("offset").between(low, high))
+        return records.join(done.select(*ID), ID, "left_anti")
+
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         run_to_end(stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint))
 

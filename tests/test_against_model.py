@@ -63,3 +63,21 @@ def test_legacy_layout_matches_model(spark):
     want = model.snapshot(rows, spec, legacy=True)
     got = {r[spec.key]: r.asDict() for r in snapshot_jobs.build_snapshot(spark, folder, legacy=True).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_snapshot_from_the_log_matches_model(spark, scale):
+    folder = data_dir(scale)
+    spec = _spec(folder)
+
+    def number(cell):
+        return int.from_bytes(cell[:8], "big", signed=True) if cell is not None and len(cell) >= 8 else 0
+
+    cells = [{"topic": "", "partition": 0, "offset": number(c["row_key"]), "ingest_ms": number(c["ts"]), "value": c["rec"]}
+             for c in pq.read_table(f"{folder}/log_cells.parquet").to_pylist()]
+    rows, _ = model.flatten([c for c in cells if c["ingest_ms"] > to_ms(DEFAULT_AS_OF) - LOOKBACK_MS], spec)
+    want = model.snapshot(rows, spec)
+    for _ in range(2):
+        snapshot_jobs.write_snapshot(spark, folder, target=f"t_people_{scale.replace('.', '_')}")
+    got = {r[spec.key]: r.asDict() for r in spark.table(f"t_people_{scale.replace('.', '_')}").collect()}
+    assert want and got == want

@@ -8,7 +8,10 @@ import pytest
 
 from conftest import data_dir
 from entrysnap.operators.components import connected_components
-from entrysnap.plans import message_jobs, snapshot_jobs
+from entrysnap.operators import delivery
+from entrysnap.operators.records import lower_medians
+from entrysnap.plans import forward_jobs, message_jobs, snapshot_jobs
+from entrysnap.sources.versioned import replace_table
 from entrysnap.spec import EntitySpec
 from helpers import attr, records, update
 
@@ -75,3 +78,51 @@ def test_a_missing_object_type_is_taken_from_the_neighbours():
     rows[3]["object_type"] = None
     with pytest.raises(ValueError, match="CarColour"):
         EntitySpec.from_rows(rows)
+
+
+def test_a_failed_replacement_leaves_the_table_readable(spark):
+    location = tempfile.mkdtemp(prefix="entrysnap-table-")
+    first = replace_table(spark.range(5), "t_replaced", location)
+    with pytest.raises(Exception, match="made up"):
+        replace_table(spark.range(9).selectExpr("if(id = 8, raise_error('made up'), id) AS id"), "t_replaced", location)
+    assert spark.table("t_replaced").count() == first.count() == 5
+    # A new version may be computed from the table itself.
+    assert replace_table(spark.table("t_replaced").where("id < 2"), "t_replaced", location).count() == 2
+    assert spark.table("t_replaced").count() == 2
+    with pytest.raises(ValueError, match="other columns"):
+        replace_table(spark.range(3).toDF("other"), "t_replaced", location)
+
+
+def test_older_configuration_files_give_the_same_spec():
+    old = {"systeminfo": ["From"], "singles": ["LoginName", "Email"], "objectnames": ["CAR", "PET"],
+           "objectkeys": [["CarVin", "CarId", "CarDelete"], ["PetId"]], "mains": ["CarId", "PetId"],
+           "dels": ["CarDelete", ""]}
+    new = {"header": ["From"], "scalars": ["LoginName", "Email"],
+           "objects": [{"name": "CAR", "fields": ["CarVin", "CarId", "CarDelete"], "id": "CarId", "delete": "CarDelete"},
+                       {"name": "PET", "fields": ["PetId"], "id": "PetId"}]}
+    assert EntitySpec.from_json(old) == EntitySpec.from_json(new)
+
+
+def test_what_a_resend_delivers_is_not_sent_again(spark):
+    class Accepting(delivery.Transport):
+        def send(self, url, key, envelope, hint):
+            return "ok"
+
+    # Made-up attempts: offset 0 was delivered, 1 failed, 2 was never tried, 3 has no route.
+    folder = folder_with_topic(spark, records(spark, [person("a", "x"), person("b", "x"), person("c", "x"), "junk"]))
+    spark.sql("""SELECT 't' topic, 0 partition, offset, 1 attempt, timestamp'2026-10-01' attempted_at, 'https://x.invalid'
+                 endpoint_url, if(offset = 0, 'ok', 'error') outcome FROM VALUES (0L), (1L) AS t(offset)"""
+              ).write.parquet(f"{folder}/delivery_outcomes.parquet")
+    first = forward_jobs.resend_failed_deliveries(spark, folder, "t_outcomes", Accepting)
+    assert sorted((r.offset, r.last_outcome, r.next_attempt) for r in first.collect()) == [(1, "error", 2), (2, "none", 1)]
+    assert forward_jobs.resend_failed_deliveries(spark, folder, "t_outcomes", Accepting).count() == 0
+    state = {r.offset: (r.attempts, r.delivered) for r in forward_jobs.delivery_status(spark, folder, "t_outcomes").collect()}
+    assert state == {0: (1, True), 1: (2, True), 2: (1, True)}
+
+
+def test_lower_medians(spark):
+    groups = {"one": [7], "even": [-90_000, 5, 5, 400_000], "odd": [-1, -61_000, 3_600_000], "same": [2] * 6,
+              "wide": [i * 17_000 - 900_000 for i in range(101)]}
+    rows = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v long")
+    got = {r.k: r.v for r in lower_medians(rows, "k", "v").collect()}
+    assert got == {k: sorted(vs)[(len(vs) - 1) // 2] for k, vs in groups.items()}

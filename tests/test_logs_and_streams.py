@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from entrysnap.operators import delivery as dl
@@ -34,6 +36,17 @@ def test_append_is_idempotent_and_keeps_every_record(spark):
     assert rows.where(F.col("payload").isNull()).count() == 1
 
 
+def test_an_append_that_died_before_registering_its_partition_is_not_doubled(spark):
+    recs = rawlog.raw_log_rows(records(spark, _payloads(20)))
+    log = _log(spark, "t_crash")
+    log.append(recs)
+    # The files stay in place, as after a crash between writing and registering.
+    spark.sql(f"ALTER TABLE {log.table} DROP PARTITION (ingest_date='1970-01-01')")
+    assert log.read().count() == 0
+    log.append(recs)
+    assert log.read().count() == 22
+
+
 def test_compaction_keeps_contents(spark):
     recs = records(spark, _payloads(30), step_ms=3_600_000 * 3)
     log = _log(spark, "t_compact")
@@ -77,6 +90,39 @@ def test_relay_restart_neither_loses_nor_repeats(spark):
     assert statuses.where(F.col("idempotency_key") == "t:0:3").count() >= 1
 
 
+def all_but(offset):
+    """A transport that takes every record but this one."""
+    class Picky(dl.Transport):
+        def send(self, url, key, envelope, hint):
+            return "error" if key.endswith(f":{offset}") else "ok"
+    return Picky
+
+
+def test_replays_in_later_batches_are_sent_again_only_if_they_failed(spark):
+    base = tempfile.mkdtemp(prefix="entrysnap-relay-")
+    log = _log(spark, "t_replays")
+    relay = rs.Relay(spark, SMALL_SPEC, ROUTES, log, os.path.join(base, "out"), all_but(8))
+    for wave, low in enumerate((0, 7)):
+        records(spark, _payloads(10 + 5 * wave)).where(F.col("offset") >= low).write.parquet(f"{base}/topic/wave{wave}")
+        relay.run(rs.read_topic_stream(spark, base + "/topic/*"), base + "/checkpoint")
+    sent = [r.offset for r in spark.read.parquet(base + "/out/delivery").where("status IN ('ok', 'error')").collect()]
+    assert sorted(sent) == sorted([*range(15), 8])
+
+
+def test_a_batch_that_fails_after_logging_is_repeated(spark):
+    base = tempfile.mkdtemp(prefix="entrysnap-relay-")
+    records(spark, _payloads(10)).write.parquet(f"{base}/topic/wave")
+    log = _log(spark, "t_midbatch")
+    relay = rs.Relay(spark, SMALL_SPEC, ROUTES, log, os.path.join(base, "out"), dl.UnreachableTransport)
+    with pytest.raises(StreamingQueryException):
+        relay.run(rs.read_topic_stream(spark, base + "/topic/*"), base + "/checkpoint")
+    assert log.read().count() == 12
+    relay.transport_factory = all_but(8)
+    relay.run(rs.read_topic_stream(spark, base + "/topic/*"), base + "/checkpoint")
+    assert log.read().count() == 12
+    assert spark.read.parquet(base + "/out/delivery").where("status = 'ok'").count() == 9
+
+
 def test_send_errors_become_statuses(spark):
     class Flaky(dl.Transport):
         def send(self, url, key, envelope, hint):
