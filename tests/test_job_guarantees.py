@@ -126,3 +126,15 @@ def test_lower_medians(spark):
     rows = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v long")
     got = {r.k: r.v for r in lower_medians(rows, "k", "v").collect()}
     assert got == {k: sorted(vs)[(len(vs) - 1) // 2] for k, vs in groups.items()}
+
+
+def test_resends_within_a_minute_are_found(spark):
+    # Made-up requests: (id, second of arrival, client, envelope).
+    requests = [(1, 0, "a", "<x/>"), (2, 5, "a", "<x/>"), (3, 50, "a", "<x/>"), (4, 6, "b", "<x/>"), (5, 7, "a", "<y/>"),
+                (6, 111, "a", "<x/>")]
+    folder = folder_with_topic(spark, records(spark, []))
+    spark.createDataFrame(requests, "request_id long, s long, client_addr string, envelope string").selectExpr(
+        "request_id", "timestamp_seconds(s) AS received_at", "client_addr", "envelope"
+    ).write.parquet(f"{folder}/gateway_requests.parquet")
+    found = forward_jobs.gateway_resend_detection(spark, folder).collect()
+    assert sorted(map(tuple, found)) == [(2, 1, 5_000), (3, 2, 45_000)]
