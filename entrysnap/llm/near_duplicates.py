@@ -4,7 +4,9 @@ A text is the set of its five-word shingles, weighted by how often the text has
 them and, slightly, by how rare they are in the corpus. Improved consistent
 weighted sampling draws shingles so that two texts agree in a sample with a
 probability equal to their weighted Jaccard similarity. Samples are banded; texts
-that agree in a band are candidates, whose similarity is then computed exactly.
+that agree in a band are candidates, whose similarity is then computed exactly. At
+first each is compared with one other of its band. Where that leaves a band's texts
+in several classes, all texts of different classes are compared, tile by tile.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -37,6 +40,13 @@ RARITY = 0.1
 #: Texts at the threshold agree in fewer samples than this once in a million pairs.
 LEAST_AGREEING = SAMPLES // 2
 
+#: Texts and characters that a tile has, about. A text that is longer has its own.
+TILE_TEXTS, TILE_CHARACTERS = 256, 4_000_000
+#: Shingles whose common weights are summed up at once.
+TILE_SHINGLES = 4096
+#: Rounding that a similarity in single precision may be off by.
+MARGIN = 1e-3
+
 _TABLE_BITS = 16
 _rng = np.random.default_rng(11)
 _GAMMA = _rng.gamma(2, 1, 1 << _TABLE_BITS).astype(np.float32)
@@ -128,19 +138,19 @@ def sketch(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             .mapInArrow(sample, "doc_id long, digest binary, samples binary").where("samples IS NOT NULL"))
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct texts (``doc_id``, ``samples``) that agree in a band.
+def band_groups(texts: DataFrame) -> DataFrame:
+    """The texts (``doc_id``, ``samples``) that agree with others in a band: ``band``,
+    ``key``, ``doc_id``, the group's size ``n`` and its first text ``a``.
 
-    In each band every text is paired with one other, the first by a hash that
-    differs between bands. Groups of any size so yield a number of pairs in
-    proportion to their texts, and several ways to connect them.
+    The first is told by a hash that differs between bands. Pairs of it with every
+    other text are in proportion to the texts, and connect most groups already.
     """
     width = BAND_SAMPLES * 4
     bands = texts.select("doc_id", F.posexplode(F.array(*(
         F.xxhash64(F.lit(k), F.substring("samples", k * width + 1, width)) for k in range(BANDS)))).alias("band", "key"))
     first = F.min_by("doc_id", F.xxhash64("doc_id", F.col("band") % 4))
     groups = bands.groupBy("band", "key").agg(first.alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return bands.join(groups, ["band", "key"]).where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    return bands.join(groups, ["band", "key"])
 
 
 @F.pandas_udf(IntegerType())
@@ -148,6 +158,108 @@ def _agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([int((np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)).sum()) for x, y in zip(a, b)], dtype="int32")
 
 
+def common_weights(texts: list[tuple[np.ndarray, np.ndarray]], split: int) -> np.ndarray:
+    """The weight that each of the first ``split`` texts (shingles and weights) has in
+    common with each of the others, or with each of the first if there are no others;
+    what it has in common with itself is not told."""
+    row = np.repeat(np.arange(len(texts)), [len(codes) for codes, _ in texts])
+    codes, weights = (np.concatenate(x) for x in zip(*texts))
+    order = np.argsort(codes, kind="stable")
+    row, codes, weights = row[order], codes[order], weights[order]
+    starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    times = np.diff(np.append(starts, len(codes)))
+    shared = np.repeat(times > 1, times)
+    row, weights, times = row[shared], weights[shared], times[times > 1]
+    column = np.repeat(np.arange(len(times)), times)
+    others = slice(split, None) if split < len(texts) else slice(None)
+    common = np.zeros((split, len(texts[others])), np.float32)
+    ends = np.cumsum(times)
+    for at in range(0, len(times), TILE_SHINGLES):
+        own = slice(ends[at] - times[at], ends[min(at + TILE_SHINGLES, len(times)) - 1])
+        table = np.zeros((len(texts), min(TILE_SHINGLES, len(times) - at)), np.float32)
+        table[row[own], column[own] - at] = weights[own]
+        # The lesser of two weights is the sum of the steps up to it, which both reach.
+        while table.size:
+            least = np.where(table > 0, table, np.inf).min(0)
+            reached = (table > 0).astype(np.float32)
+            common += (reached[:split] * least) @ reached[others].T
+            table = np.where(table > 0, table - least, 0)
+            table = table[:, (table > 0).sum(0) > 1]
+    return common
+
+
+def joined_classes(classes: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]], split: int,
+                   threshold: float) -> list[tuple[int, int]]:
+    """Pairs of classes that a similarity of at least ``threshold`` joins, enough to
+    connect all that belong together. Compared are the first ``split`` texts with the
+    others, or with each other if there are no others."""
+    common = common_weights(texts, split)
+    shift = split if split < len(texts) else 0
+    total = np.array([weights.sum() for _, weights in texts])
+    similarity = common / (total[:split, None] + total[None, shift:] - common)
+    i, j = np.nonzero((similarity >= threshold - MARGIN) & (classes[:split, None] != classes[None, shift:]))
+    order = np.argsort(-similarity[i, j], kind="stable")
+    i, j = i[order], j[order] + shift
+    now, found = classes.copy(), []
+    while len(i):
+        a, b = i[0], j[0]
+        if weighted_jaccard(texts[a], texts[b]) >= threshold:
+            found.append((int(classes[a]), int(classes[b])))
+            now[now == now[b]] = now[a]
+        open_ = now[i] != now[j]
+        open_[0] = False
+        i, j = i[open_], j[open_]
+    return found
+
+
+def links_between_classes(members: DataFrame, docs: DataFrame, weights: Broadcast, threshold: float) -> DataFrame:
+    """Links (src, dst) between the classes of texts that agree in a band. ``members``
+    has ``band``, ``key``, ``doc_id`` and ``class``.
+
+    A group's texts are dealt over tiles, those of its largest class apart from the
+    others. Each tile of the others meets itself and every tile after it, so no task
+    has more than two tiles at a time, and the largest class isn't compared with itself.
+    """
+    # Bands often have the very same group, which is compared once.
+    digest = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
+    groups = (members.groupBy("band", "key", "class").agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+              .groupBy("band", "key").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"),
+                                          F.sum("digest").alias("digest"), F.count(F.lit(1)).alias("classes"))
+              .where("classes > 1").groupBy("n", "digest").agg(F.min(F.struct("band", "key", "largest")).alias("group"))
+              .select("group.*"))
+    open_ = saved(members.join(groups, ["band", "key"])
+                  .select("band", "key", "doc_id", "class", (F.col("class") == F.col("largest")).alias("large")), "open-groups")
+    texts = saved(docs.select("doc_id", "text").join(open_.select("doc_id").distinct(), "doc_id", "left_semi")
+                  .withColumn("size", F.length("text")), "open-texts")
+
+    def tiles_of(some: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(some) / TILE_TEXTS, F.sum(F.when(some, F.col("size"))) / TILE_CHARACTERS, F.lit(1)))
+
+    sizes = open_.join(texts.select("doc_id", "size"), "doc_id").groupBy("band", "key").agg(
+        tiles_of(~F.col("large")).alias("n_others"), tiles_of(F.col("large")).alias("n_large"))
+    code = F.xxhash64("doc_id", F.lit(1))
+    dealt = (open_.join(sizes, ["band", "key"]).join(texts.select("doc_id", "text"), "doc_id")
+             .withColumn("tile", F.when(F.col("large"), F.col("n_others") + F.pmod(code, "n_large")).otherwise(F.pmod(code, "n_others"))))
+    tiles = saved(dealt.groupBy("band", "key", "n_others", "n_large", "tile")
+                  .agg(F.collect_list(F.struct("class", "text")).alias("texts")), "text-tiles")
+    met = tiles.where("tile < n_others").withColumn("other", F.explode(F.expr("sequence(tile, n_others + n_large - 1)")))
+    # A tile that meets itself needs no second copy.
+    met = met.withColumn("other", F.when(F.col("other") > F.col("tile"), F.col("other")))
+    others = tiles.select("band", "key", F.col("tile").alias("other"), F.col("texts").alias("others"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
+                both = row["texts"] + (row["others"] or [])
+                found = joined_classes(np.array([x["class"] for x in both]),
+                                       [weighted_shingles(x["text"], weights.value) for x in both], len(row["texts"]), threshold)
+                if found:
+                    yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found)], names=["src", "dst"])
+
+    return met.join(others, ["band", "key", "other"], "left").select("texts", "others").mapInArrow(compare, "src long, dst long")
+
+
 def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``class_id``,
     the least id of the texts it is connected with by a similarity of at least
@@ -162,7 +274,9 @@ def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     texts = saved(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("samples").alias("samples")),
                   "distinct-texts")
     side = {k: texts.select(F.col("doc_id").alias(k), F.col("samples").alias(f"samples_{k}")) for k in "ab"}
-    likely = (candidate_pairs(texts).join(side["a"], "a").join(side["b"], "b")
+    groups = saved(band_groups(texts), "band-groups")
+    first = groups.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    likely = (first.join(side["a"], "a").join(side["b"], "b")
               .where(_agreeing("samples_a", "samples_b") >= LEAST_AGREEING).select("a", "b"))
     pairs = saved(likely, "similar-candidates")
 
@@ -185,9 +299,13 @@ def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     text_of = {k: found.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"}
     links = (pairs.join(text_of["a"], "a").join(text_of["b"], "b").select("a", "b", "text_a", "text_b")
              .mapInArrow(verify, "src long, dst long"))
-    classes = connected_components(links)
-    by_text = (texts.select("digest", F.col("doc_id").alias("id")).join(classes, "id", "left")
-               .select("digest", F.coalesce("component", "id").alias("class_id")))
+    classes = connected_components(links).withColumnRenamed("id", "doc_id")
+    # Two texts have been compared already.
+    members = (groups.where("n > 2").join(classes, "doc_id", "left")
+               .select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("class")))
+    joined = connected_components(links_between_classes(members, docs, shared, threshold))
+    by_text = (texts.join(classes, "doc_id", "left").select("digest", F.coalesce("component", "doc_id").alias("id"))
+               .join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id")))
     members = sketches.select("doc_id", "digest").join(by_text, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     return (docs.select("doc_id").join(members, "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

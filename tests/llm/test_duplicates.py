@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from entrysnap.llm.embedding_links import link_vectors
-from entrysnap.llm.near_duplicates import duplicate_groups, without_near_duplicates
+from entrysnap.llm.near_duplicates import common_weights, duplicate_groups, without_near_duplicates
 from entrysnap.llm.repeats import passage_digests, without_repeats
 
 
@@ -74,6 +74,34 @@ def test_near_duplicates(spark):
     assert duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_an_original_connects_copies_that_differ_from_each_other(spark):
+    rng = random.Random(8)
+    original = words(rng, 200).split()
+    copies = []
+    for _ in range(600):
+        copy = list(original)
+        for k in (rng.randrange(5, 60), rng.randrange(70, 125), rng.randrange(135, 195)):
+            copy[k] = words(rng, 1) + "x"
+        copies.append(" ".join(copy))
+    rows = [*enumerate(copies), (600, " ".join(original)), (601, words(rng, 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in duplicate_groups(docs).collect()}
+    assert got == {i: 0 for i in range(601)} | {601: 601}
+
+
+def test_common_weights():
+    rng = np.random.default_rng(4)
+    texts = []
+    for _ in range(12):
+        codes = np.flatnonzero(rng.random(40) < 0.6).astype(np.uint64)
+        texts.append((codes, rng.integers(1, 4, len(codes)).astype(np.float32) * np.float32(1.1)))
+    full = [dict(zip(*t)) for t in texts]
+    want = np.array([[sum(min(w, b.get(c, 0)) for c, w in a.items()) for b in full] for a in full])
+    assert np.allclose(common_weights(texts, 5), want[:5, 5:], atol=1e-3)
+    pairs = ~np.eye(12, dtype=bool)
+    assert np.allclose(common_weights(texts, 12)[pairs], want[pairs], atol=1e-3)
+
+
 def test_linked_embeddings(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 16))
