@@ -69,6 +69,21 @@ def test_hosts_that_mostly_fail_are_rejected(spark):
     assert apply_rules(docs.where("false")).count() == 0
 
 
+def test_symbols_lines_and_word_lengths_count(spark):
+    plain = [f"word{i}" for i in range(80)]
+    texts = {
+        "plain": " ".join(plain), "few symbols": " ".join([*plain, "# $ %"]), "symbols": " ".join([*plain, "$$$ ### |||"]),
+        "lines": "\n\n".join([" ".join(plain), *["more of it"] * 9]), "short words": "a b c d e f g h " + " ".join(f"{i}" for i in range(80)),
+        "long words": " ".join(w * 3 for w in plain),
+    }
+    rows = [(k, t, "mixed") for k, t in texts.items()] + [(f"plain {i}", texts["plain"], "mixed") for i in range(50)]
+    # Half of this host's texts fail one rule and nearly all others another one.
+    rows += [(f"{k} {i}", texts[k], "bad") for k in ("symbols", "long words") for i in range(500)] + [("alone", texts["plain"], "bad")]
+    got = {r.id: r for r in apply_rules(spark.createDataFrame(rows, "id string, text string, source string")).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {k for k, r in got.items() if r.kept} == {"plain", "few symbols", *(f"plain {i}" for i in range(50))}
+
+
 @pytest.mark.parametrize("job, label, least", [(quality_scores, "quality", 0.95), (toxicity_scores, "toxic", 0.93)])
 def test_held_out_accuracy(spark, job, label, least):
     folder = data_dir("sf0.01")
