@@ -52,10 +52,10 @@ def rotation(sample: np.ndarray) -> np.ndarray:
     return np.linalg.eigh(sample.T @ sample)[1][:, ::-1]
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray | None, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The index pairs of rows in ``a`` and ``b`` (unit vectors) whose cosine is at
-    least ``threshold``, in strips of ``a``."""
-    ra, rb = (a @ axes).astype(np.float32), (b @ axes).astype(np.float32)
+    least ``threshold``, in strips of ``a``. Without ``axes`` they aren't rotated."""
+    ra, rb = ((x if axes is None else x @ axes).astype(np.float32) for x in (a, b))
     stops = sorted({max(1, int(a.shape[1] * s)) for s in STOPS})
     rest_a, rest_b = ([np.sqrt((r[:, k:].astype(np.float64) ** 2).sum(1)).astype(np.float32) for k in stops] for r in (ra, rb))
     k = stops[0]
@@ -77,7 +77,7 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: floa
         yield i[exact], j[exact]
 
 
-def compare_tiles(ids_a: np.ndarray, a: np.ndarray, ids_b: np.ndarray, b: np.ndarray, axes: np.ndarray,
+def compare_tiles(ids_a: np.ndarray, a: np.ndarray, ids_b: np.ndarray, b: np.ndarray, axes: np.ndarray | None,
                   threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each vector with a link between the tiles: its id, its number of links and
     the least id it is connected with here. A tile compared with itself is given
@@ -110,52 +110,56 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, vec_id: str =
     cosine of at least ``threshold``), ``component_id`` (the least id reachable by
     links, its own included) and ``kept`` (true for that least one).
 
-    Vectors that are null, zero, of another length than the longest, or that hold a
-    null or non-finite component link with nothing; nor does a row without an id.
+    Vectors that are null, zero, or that hold a null or non-finite component link with
+    nothing; nor does a row without an id. Only vectors of the same length are compared.
     Rows that share an id count as one vector, the least of theirs.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).alias("embedding"))
     usable = (rows.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
               .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    n, width = usable.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
-    if not n:
+    counts = {r.width: r.n for r in usable.groupBy(F.size("embedding").alias("width")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not counts:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    usable = usable.where(F.size("embedding") == width)
-    some = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(min(1.0, PCA_VECTORS / n) * 1_000_000))
-    sample = some.select("embedding").toPandas()["embedding"]
-    axes = rotation(unit(np.stack(sample))) if len(sample) else np.eye(width)
+    share = min(1.0, PCA_VECTORS / sum(counts.values()))
+    some = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    samples: dict[int, list[np.ndarray]] = {}
+    for vector in some.select("embedding").toPandas()["embedding"]:
+        samples.setdefault(len(vector), []).append(vector)
+    # Fewer vectors than dimensions aren't worth a rotation, which may be huge.
+    axes = {width: rotation(unit(np.stack(sample))) for width, sample in samples.items() if len(sample) >= width}
 
     def tile(table: pa.Table) -> pa.Table:
         ids = table["vec_id"].to_numpy().astype(np.int64)
         values = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-        return pa.table({"tile": table["tile"][:1], "ids": [ids.tobytes()], "vectors": [values.tobytes()]})
+        return pa.table({"width": table["width"][:1], "n_tiles": table["n_tiles"][:1], "tile": table["tile"][:1], "ids": [ids.tobytes()], "vectors": [values.tobytes()]})
 
     # A hash of the id spreads groups of similar vectors evenly over the tiles.
-    n_tiles = -(-n // TILE_VECTORS)
-    tiles = saved(usable.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(n_tiles)))
-                  .groupBy("tile").applyInArrow(tile, "tile long, ids binary, vectors binary"), "vector-tiles")
+    sizes = vectors.sparkSession.createDataFrame([(width, -(-n // TILE_VECTORS)) for width, n in counts.items()],
+                                                 "width int, n_tiles long")
+    tiles = saved(usable.withColumn("width", F.size("embedding")).join(F.broadcast(sizes), "width")
+                  .withColumn("tile", F.pmod(F.xxhash64("vec_id"), "n_tiles")).groupBy("width", "n_tiles", "tile")
+                  .applyInArrow(tile, "width int, n_tiles long, tile long, ids binary, vectors binary"), "vector-tiles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def load(row: dict, k: str) -> tuple[np.ndarray, np.ndarray]:
-            return np.frombuffer(row[f"ids{k}"], np.int64), unit(np.frombuffer(row[f"vectors{k}"]).reshape(-1, width))
+            return np.frombuffer(row[f"ids{k}"], np.int64), unit(np.frombuffer(row[f"vectors{k}"]).reshape(-1, row["width"]))
 
         for batch in batches:
             for at in range(len(batch)):
                 row = batch.slice(at, 1).to_pylist()[0]
                 first = load(row, "")
                 second = first if row["tile"] == row["other"] else load(row, "_other")
-                yield pa.record_batch(list(compare_tiles(*first, *second, axes, threshold)),
+                yield pa.record_batch(list(compare_tiles(*first, *second, axes.get(row["width"]), threshold)),
                                       names=["vec_id", "n_links", "least"])
 
-    # Each tile meets itself and the half of the others that follow it in a circle,
-    # so every pair of tiles is compared once and all tiles have equal work.
-    steps = F.sequence(F.lit(0), F.lit(n_tiles // 2))
-    met = (tiles.withColumn("step", F.explode(steps))
-           .where((F.col("step") * 2 != n_tiles) | (F.col("tile") < F.col("step")))
-           .withColumn("other", F.pmod(F.col("tile") + F.col("step"), F.lit(n_tiles))).drop("step"))
-    others = tiles.select(F.col("tile").alias("other"), F.col("ids").alias("ids_other"), F.col("vectors").alias("vectors_other"))
-    found = saved(met.join(others, "other").mapInArrow(compare, "vec_id long, n_links long, least long"), "vector-links")
+    # Each tile meets itself and the half of the others of its length that follow it in a
+    # circle, so every pair of tiles is compared once and all tiles have equal work.
+    met = (tiles.withColumn("step", F.explode(F.expr("sequence(0, n_tiles div 2)")))
+           .where((F.col("step") * 2 != F.col("n_tiles")) | (F.col("tile") < F.col("step")))
+           .withColumn("other", F.pmod(F.col("tile") + F.col("step"), "n_tiles")).drop("step"))
+    others = tiles.select("width", F.col("tile").alias("other"), F.col("ids").alias("ids_other"), F.col("vectors").alias("vectors_other"))
+    found = saved(met.join(others, ["width", "other"]).mapInArrow(compare, "vec_id long, n_links long, least long"), "vector-links")
 
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select(F.col("vec_id").alias("src"), F.col("least").alias("dst")))

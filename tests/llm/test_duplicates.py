@@ -124,3 +124,13 @@ def test_linked_embeddings(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert sorted(map(tuple, link_vectors(df).collect())) == want
     assert link_vectors(df.where("false")).count() == 0
+
+
+def test_embeddings_are_compared_within_their_length(spark):
+    rng = np.random.default_rng(2)
+    short, long = rng.normal(size=8), rng.normal(size=12)
+    rows = [(i, (short * (i + 1)).tolist()) for i in range(3)] + [(i, (long * i).tolist()) for i in (10, 11)]
+    rows += [(20, rng.normal(size=500).tolist()), (21, [2.0]), (22, [3.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(df).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (1, 10), 11: (1, 10), 20: (0, 20), 21: (1, 21), 22: (1, 21)}
