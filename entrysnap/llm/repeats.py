@@ -11,6 +11,9 @@ a smaller id. Only a few places of each text have to meet those of others:
    byte by byte. The earliest surroundings of each anchor go into a run-length
    index, and the others are streamed through it. Strings it does not find may
    still be shared by two later documents, which an exact grouping tells.
+4. Anchors that very many surroundings have, at the ends of very common passages,
+   would all meet in one task. A sample of the documents tells them beforehand, and
+   the least document of each string around them is found by partial aggregation.
 """
 
 from __future__ import annotations
@@ -46,6 +49,12 @@ GROUPS_PER_PARTITION = 8
 #: Anchors that a task gathers before it passes them on.
 ANCHORS_AT_ONCE = 1_000_000
 
+#: One in so many documents is looked at for common anchors, which have so many
+#: different surroundings there.
+SAMPLED, COMMON = 64, 16
+#: Documents with the same string are spread over so many keys of a join.
+SALTS = 32
+
 SPANS = pa.list_(pa.int32())
 
 
@@ -134,12 +143,29 @@ def _settled(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
 #: An anchor as it is passed on. The other hashes only count together with ``code`` and
 #: the shard, which has further bits of it.
 CLAIM = {"doc": "<i8", "place": "<i4", "code": "<u4", "around": "<u4", "left": "<u2", "right": "<u2"}
-CLAIMS = "shard long, doc_id long, spans array<int>, claims binary"
+CLAIMS = "shard long, doc_id long, spans array<int>, common array<int>, claims binary"
+
+
+def common_anchors(texts: DataFrame) -> np.ndarray:
+    """The hashes of anchors that very many different surroundings have, in order."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                _, code, around, *_ = anchors(text_bytes(text.as_py()))
+                yield pa.record_batch([pa.array(code.view(np.int64)), pa.array(around.view(np.int64))], names=["code", "around"])
+
+    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    found = (some.mapInArrow(find, "code long, around long").distinct().groupBy("code").count()
+             .where(F.col("count") >= COMMON).select("code").toPandas()["code"])
+    return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
-def find_anchors(texts: DataFrame, shards: int) -> DataFrame:
+def find_anchors(texts: DataFrame, shards: int, common: np.ndarray) -> DataFrame:
     """Each task's anchors by shard of their hash. Copies within a task are settled
-    at once, so a passage that very many documents share comes from each task once."""
+    at once, so a passage that very many documents share comes from each task once.
+    Of anchors whose hash is in ``common`` only the positions are passed on."""
+    shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n = [], 0
@@ -154,13 +180,23 @@ def find_anchors(texts: DataFrame, shards: int) -> DataFrame:
         if n:
             yield from pass_on(waiting)
 
+    names = ["shard", "doc_id", "spans", "common", "claims"]
+
     def pass_on(waiting: list[tuple]) -> Iterator[pa.RecordBatch]:
         doc, place, code, around, left, right = (np.concatenate(x) for x in zip(*waiting))
         seen = _seen_before(around, doc)
         if seen.any():
             done = _settled(doc[seen], place[seen])
             yield pa.record_batch([pa.array(done.column(0).to_numpy() % shards), done.column(0), done.column(1),
-                                   pa.nulls(len(done), pa.binary())], names=["shard", "doc_id", "spans", "claims"])
+                                   pa.nulls(len(done), SPANS), pa.nulls(len(done), pa.binary())], names=names)
+        if len(shared.value):
+            many = np.flatnonzero(np.isin(code, shared.value) & ~seen)
+            many = many[np.argsort(doc[many], kind="stable")]
+            if len(many):
+                keys, places = _lists(doc[many], place[many, None])
+                yield pa.record_batch([pa.array(keys % shards), pa.array(keys), pa.nulls(len(keys), SPANS), places,
+                                       pa.nulls(len(keys), pa.binary())], names=names)
+                seen[many] = True
         shard = (code % np.uint64(shards)).astype(np.int64)
         order = np.argsort(np.where(seen, shards, shard), kind="stable")[:len(seen) - int(seen.sum())]
         keys = shard[order]
@@ -171,19 +207,20 @@ def find_anchors(texts: DataFrame, shards: int) -> DataFrame:
         # Column after column: that compresses better.
         blobs = [b"".join(c[i].tobytes() for c in claims) for i in np.split(order, starts[1:])]
         yield pa.record_batch([pa.array(keys[starts]), pa.nulls(len(starts), pa.int64()), pa.nulls(len(starts), SPANS),
-                               pa.array(blobs, pa.binary())], names=["shard", "doc_id", "spans", "claims"])
+                               pa.nulls(len(starts), SPANS), pa.array(blobs, pa.binary())], names=names)
 
     return texts.mapInArrow(find, CLAIMS)
 
 
 def settle_anchors(claims: DataFrame) -> DataFrame:
-    """Rows (doc_id, spans, asked): what is removed for sure, and for anchors whose
-    surroundings must be compared, the position and the anchor's code."""
+    """Rows (doc_id, spans, asked, common): what is removed for sure, for anchors whose
+    surroundings must be compared, the position and the anchor's code, and the
+    positions of common anchors."""
 
     def settle(table: pa.Table) -> pa.Table:
-        schema = pa.schema([("doc_id", pa.int64()), ("spans", SPANS), ("asked", SPANS)])
-        passed = table.filter(pc.is_valid(table["spans"]))
-        out = [pa.table([passed["doc_id"], passed["spans"], pa.nulls(len(passed), SPANS)], schema=schema)]
+        schema = pa.schema([("doc_id", pa.int64()), ("spans", SPANS), ("asked", SPANS), ("common", SPANS)])
+        passed = table.filter(pc.is_valid(table["doc_id"]))
+        out = [pa.table([passed["doc_id"], passed["spans"], pa.nulls(len(passed), SPANS), passed["common"]], schema=schema)]
         blobs = [blob.as_buffer() for blob in table["claims"].drop_null()]
         if blobs:
             doc, place, code, around, left, right = _columns(blobs, CLAIM.values())
@@ -191,17 +228,18 @@ def settle_anchors(claims: DataFrame) -> DataFrame:
             around, left, right = (code.astype(np.uint64) << np.uint64(32) | x for x in (around, left, right))
             seen = _seen_before(around, doc)
             if seen.any():
-                out.append(pa.Table.from_batches([_settled(doc[seen], place[seen].astype(np.int64))]).cast(schema))
+                done = _settled(doc[seen], place[seen].astype(np.int64))
+                out.append(pa.table([*done.columns, pa.nulls(len(done), SPANS)], schema=schema))
             # Others can only share a string if they share the anchor with one of its sides.
             shared = _seen_before(left, doc, or_later=True) | _seen_before(right, doc, or_later=True)
             open_ = np.flatnonzero(shared & ~seen)
             if len(open_):
                 open_ = open_[np.argsort(doc[open_], kind="stable")]
                 keys, asked = _lists(doc[open_], np.column_stack([place[open_], code[open_].view("<i4")]))
-                out.append(pa.table([pa.array(keys), pa.nulls(len(keys), SPANS), asked], schema=schema))
+                out.append(pa.table([pa.array(keys), pa.nulls(len(keys), SPANS), asked, pa.nulls(len(keys), SPANS)], schema=schema))
         return pa.concat_tables(out)
 
-    return claims.groupBy("shard").applyInArrow(settle, "doc_id long, spans array<int>, asked array<int>")
+    return claims.groupBy("shard").applyInArrow(settle, "doc_id long, spans array<int>, asked array<int>, common array<int>")
 
 
 def cut_surroundings(asked: DataFrame, shards: int) -> DataFrame:
@@ -277,6 +315,30 @@ def compare_surroundings(cuts: DataFrame) -> DataFrame:
     return cuts.groupBy("shard").applyInArrow(compare, "doc_id long, spans array<int>")
 
 
+def common_repeats(asked: DataFrame) -> DataFrame:
+    """Removed spans (doc_id, spans) around common anchors. ``asked`` has doc_id, text
+    and the anchors' positions."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                data = text_bytes(text.as_py())
+                start = np.unique(places.values.to_numpy()[:, None] - np.arange(BEFORE + 1))
+                start = start[(start >= 0) & (start + MATCH <= len(data))]
+                total = np.zeros(len(data) + 1, np.uint64)
+                np.cumsum(BYTE_CODES[data] * powers(1, len(data)), out=total[1:])
+                code = mixed((total[start + MATCH] - total[start]) * powers(-1, len(data) + 1)[start])
+                yield pa.record_batch([pa.array(np.full(len(start), doc_id, np.int64)), pa.array(start, pa.int32()),
+                                       pa.array(code.view(np.int64))], names=["doc_id", "start", "code"])
+
+    strings = saved(asked.mapInArrow(cut, "doc_id long, start int, code long"), "common-strings")
+    least = (strings.groupBy("code").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).where("least < last")
+             .select("code", "least", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")))
+    salted = strings.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    return (salted.join(least, ["code", "salt"]).where("doc_id > least")
+            .select("doc_id", F.array("start", F.col("start") + MATCH).alias("spans")))
+
+
 def covered(n: int, spans: np.ndarray) -> np.ndarray:
     """Which of ``n`` bytes lie in a span; ``spans`` has starts and ends in turn."""
     change = np.zeros(n + 1, np.int64)
@@ -304,10 +366,14 @@ def removed_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark.sql(f"DROP TABLE {name}")  # only its name: the files are in a folder of their own
     texts = table.where("doc_id IS NOT NULL").select("doc_id", "text")
 
-    settled = saved(settle_anchors(find_anchors(texts, shards)), "settled-anchors")
+    common = common_anchors(texts)
+    settled = saved(settle_anchors(find_anchors(texts, shards, common)), "settled-anchors")
     asked = settled.where("asked IS NOT NULL").groupBy("doc_id").agg(F.flatten(F.collect_list("asked")).alias("asked"))
     cuts = cut_surroundings(texts.join(asked, "doc_id").select("doc_id", "text", "asked"), shards)
     spans = settled.where("spans IS NOT NULL").select("doc_id", "spans").union(compare_surroundings(cuts))
+    if len(common):
+        places = settled.where("common IS NOT NULL").groupBy("doc_id").agg(F.flatten(F.collect_list("common")).alias("common"))
+        spans = spans.union(common_repeats(texts.join(places, "doc_id").select("doc_id", "text", "common")))
     return table, spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 

@@ -2,13 +2,14 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from entrysnap.llm.embedding_links import link_vectors
 from entrysnap.llm.near_duplicates import common_weights, duplicate_groups, without_near_duplicates
-from entrysnap.llm.repeats import passage_digests, without_repeats
+from entrysnap.llm.repeats import common_anchors, find_anchors, passage_digests, settle_anchors, without_repeats
 
 
 def words(rng, n):
@@ -45,6 +46,18 @@ def test_repeated_passages(spark, texts):
     assert sorted(map(tuple, passage_digests(docs).collect())) == brute_force(texts)
 
 
+def test_a_very_common_passage_does_not_meet_in_one_task(spark):
+    rng = random.Random(6)
+    passage, ends = words(rng, 40), [words(rng, 12) for _ in range(10)] + [""] * 20
+    texts = [f"{words(rng, 8)} {rng.choice(ends)[-rng.randint(1, 60):]}{passage}{rng.choice(ends)} {words(rng, 8)}"
+             for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert sorted(map(tuple, passage_digests(docs).collect())) == brute_force(texts)
+    asked = settle_anchors(find_anchors(docs, 8, common_anchors(docs))).where("asked IS NOT NULL").select("asked").collect()
+    anchors = Counter(code for row in asked for code in row.asked[1::2])
+    assert max(anchors.values(), default=0) < 1000
+
+
 def test_cutting_repeats_keeps_rows_and_columns(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, texts[0], "no id")],
                                  "doc_id long, text string, spans string")
