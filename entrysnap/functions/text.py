@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 # Leading run of characters that are not letters, digits or underscore (a BOM,
 # '#', white space) directly before the first '<'.
-LEADING_JUNK = r"(?U)^\W+<"
+LEADING_JUNK = r"(?U)^[^\w<]+<"
 # White space at either end, tabs and newlines included.
 EDGE_SPACE = r"^\s+|\s+$"
 # A default namespace declaration with the white space before it; prefixed
 # declarations such as xmlns:ns2="..." are kept.
 DEFAULT_NAMESPACE = r"\s+xmlns\s*=\s*\"[^\"]*\""
+# What may stand before the root element: an XML declaration, other processing
+# instructions, comments, a document type and white space. Matched without
+# backtracking, so a long text without a root costs one pass.
+PROLOG = r"(?>\s+|<\?(?s:.*?)\?>|<!--(?s:.*?)-->|<!DOCTYPE[^<>\[]*(?:\[[^\]]*\]\s*)?>)*+"
 # Local name of the root element of a normalized payload (prefix dropped).
-ROOT_NAME = r"^<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)(?:[\s/>]|$)"
+ROOT_NAME = rf"^{PROLOG}<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)(?:[\s/>]|$)"
 
 
 def utf8_text(value: Column) -> Column:
@@ -32,6 +36,6 @@ def normalize_payload(text: Column) -> Column:
 
 def root_local_name(normalized: Column) -> Column:
     """Local name of the root element, or null when the text does not start
-    with a tag."""
+    with markup that leads to one."""
     name = F.regexp_extract(normalized, ROOT_NAME, 1)
     return F.when(name != "", name)

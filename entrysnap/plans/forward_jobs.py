@@ -80,13 +80,16 @@ def gateway_ack_summary(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("clients").cast("bigint"))
 
 
+# A request counts as a resend up to this long after the one that it repeats.
+RESEND_WINDOW_MS = 60_000
+
 # Reference SQL (DuckDB, tables as views) of gateway_resend_detection's result.
 RESEND_DETECTION_SQL = """
 SELECT b.request_id,
-       arg_max(a.request_id, struct_pack(t := epoch_ms(a.received_at), id := a.request_id)) AS earlier_request_id,
+       arg_max(a.request_id, struct_pack(t := a.received_at, id := a.request_id)) AS earlier_request_id,
        min(epoch_ms(b.received_at) - epoch_ms(a.received_at)) AS gap_ms
 FROM gateway_requests b JOIN gateway_requests a
-  ON a.client_addr = b.client_addr AND a.envelope = b.envelope
+  ON a.envelope = b.envelope
  AND (a.received_at < b.received_at OR (a.received_at = b.received_at AND a.request_id < b.request_id))
  AND epoch_ms(b.received_at) - epoch_ms(a.received_at) <= 60000
 GROUP BY b.request_id
@@ -94,18 +97,23 @@ GROUP BY b.request_id
 
 
 def gateway_resend_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests repeating an earlier request's exact envelope from the same
-    client within a minute, with the latest such earlier request."""
+    """Requests repeating an earlier request's exact envelope within a minute, whatever
+    address they come from, with the latest such earlier request."""
     from pyspark.sql import Window
     inp = Inputs.load(spark, folder)
     # A digest stands for the envelope, so no envelope is moved or sorted.
-    req = inp.table("gateway_requests").select("request_id", "client_addr", F.sha2("envelope", 256).alias("envelope"),
-                                               F.unix_millis("received_at").alias("ms"))
-    w = Window.partitionBy("client_addr", "envelope").orderBy("ms", "request_id")
-    prev = req.select("request_id", "ms", F.lag("request_id").over(w).alias("earlier_request_id"),
+    ms = F.unix_millis("received_at")
+    req = inp.table("gateway_requests").select("request_id", "received_at", ms.alias("ms"),
+                                               F.sha2("envelope", 256).alias("envelope"))
+    # Each request is compared within its minute and shown to the next one, so an envelope
+    # that everybody sends is spread over the minutes.
+    minute = F.floor(F.col("ms") / RESEND_WINDOW_MS)
+    req = req.select("*", F.posexplode(F.array(minute, minute + 1)).alias("later", "minute"))
+    w = Window.partitionBy("envelope", "minute").orderBy("received_at", "request_id")
+    prev = req.select("request_id", "ms", "later", F.lag("request_id").over(w).alias("earlier_request_id"),
                       F.lag("ms").over(w).alias("prev_ms"))
     gap = F.col("ms") - F.col("prev_ms")
-    return (prev.where(F.col("earlier_request_id").isNotNull() & (gap <= 60_000))
+    return (prev.where((F.col("later") == 0) & F.col("earlier_request_id").isNotNull() & (gap <= RESEND_WINDOW_MS))
                 .select("request_id", "earlier_request_id", gap.cast("bigint").alias("gap_ms")))
 
 

@@ -38,14 +38,19 @@ def approx_distinct_persons_per_day(spark: SparkSession, folder: str, rsd: float
 
 
 def approx_top_persons(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The heaviest persons by messages; counts aggregate partially on every
-    task, so a hot person costs one counter per task."""
+    """The ``k`` heaviest persons by messages, and all others with more than a hundredth
+    of the messages; counts aggregate partially on every task, so a hot person costs one
+    counter per task."""
     inp = Inputs.load(spark, folder)
     keys = msg.item_keys(msg.parseable_routed(inp.prepared()), inp.spec).where(F.col(inp.spec.key) != "")
     pairs = keys.select(*ID, inp.spec.key).dropDuplicates([*ID, inp.spec.key])
     counts = pairs.groupBy(inp.spec.key).agg(F.count(F.lit(1)).alias("count_est"))
-    top = counts.orderBy(F.col("count_est").desc(), F.col(inp.spec.key)).limit(k)
-    w = Window.orderBy(F.col("count_est").desc(), F.col(inp.spec.key))
+    order = [F.col("count_est").desc(), F.col(inp.spec.key)]
+    # A hundred persons at most can have more than a hundredth each.
+    total = counts.agg(F.sum("count_est").alias("total"))
+    heavy = counts.join(F.broadcast(total), F.col("count_est") * 100 > F.col("total"), "left_semi")
+    top = counts.orderBy(*order).limit(k).union(heavy).distinct()
+    w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), inp.spec.key,
                       F.col("count_est").cast("bigint"))
 

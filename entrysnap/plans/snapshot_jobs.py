@@ -153,10 +153,14 @@ def snapshot_diff(spark: SparkSession, folder: str, t1=DEFAULT_DIFF_FROM, t2=DEF
     return prof.snapshot_diff(*(snapshot_of(inp, t, until=t) for t in (t1, t2)), inp.spec)
 
 
-def snapshot_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_DIFF_FROM, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
-    """The snapshot as it stood at a given time, its message and item columns as one list."""
+def snapshot_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_DIFF_FROM, lookback_ms: int = LOOKBACK_MS,
+                   upper_bound=None) -> DataFrame:
+    """The snapshot as it stood at a given time, its message and item columns as one list.
+
+    Records count up to ``upper_bound``, by default ``as_of``; 'none' counts later ones too."""
     inp = Inputs.load(spark, folder)
-    return _with_header_list(snapshot_of(inp, as_of, lookback_ms, until=as_of), inp.spec)
+    until = {None: as_of, "none": None}.get(upper_bound, upper_bound)
+    return _with_header_list(snapshot_of(inp, as_of, lookback_ms, until=until), inp.spec)
 
 
 def _with_header_list(table: DataFrame, spec: EntitySpec) -> DataFrame:

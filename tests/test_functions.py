@@ -34,6 +34,11 @@ def test_normalize_and_route(spark):
             ("abc<UpdateEntryRequest/>", None),
             ("<UpdateEntryReques", None),
             ("<StatusNotice><v>UpdateEntryRequest</v></StatusNotice>", None),
+            ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<UpdateEntryRequest xmlns="urn:x"/>', "update"),
+            ("<?xml version='1.0'?><!-- <AddEntryRequest> --> <?x y?>\n<c:AddEntryExRequest xmlns:c='urn:x'/>", "add_ex"),
+            ("<!DOCTYPE AddEntryRequest><AddEntryRequest/>", "add"),
+            ("<?xml version='1.0'?>", None),
+            ("<!-- <AddEntryRequest>", None),
             ("", None)]
     df = spark.createDataFrame([(t,) for t, _ in rows], "t string")
     n = df.select(normalize_payload(F.col("t")).alias("n"))

@@ -10,7 +10,7 @@ from conftest import data_dir
 from entrysnap.operators.components import connected_components
 from entrysnap.operators import delivery
 from entrysnap.operators.records import lower_medians
-from entrysnap.plans import forward_jobs, message_jobs, snapshot_jobs
+from entrysnap.plans import forward_jobs, message_jobs, report_jobs, snapshot_jobs
 from entrysnap.sources.versioned import replace_table
 from entrysnap.spec import EntitySpec
 from helpers import attr, records, update
@@ -42,6 +42,28 @@ def test_a_person_who_arrives_between_two_snapshots_is_added(spark):
     assert got["old", "Email"] == ("changed", "a@x", "c@x")
     before = snapshot_jobs.snapshot_as_of(spark, folder).collect()
     assert [(r.LoginName, r.Email) for r in before] == [("old", "a@x")]
+    later = snapshot_jobs.snapshot_as_of(spark, folder, upper_bound="none").collect()
+    assert sorted((r.LoginName, r.Email) for r in later) == [("new", "b@x"), ("old", "c@x")]
+
+
+def test_an_xml_declaration_changes_nothing(spark):
+    start = int(datetime(2026, 11, 10, tzinfo=timezone.utc).timestamp() * 1000)
+    bodies = [person("a", "a@x"), person("b", "b@x")]
+    prologs = ["", '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>', "<?xml version='1.0'?>\n<!-- note -->\n<?x y?>\n"]
+    seen = []
+    for prolog in prologs:
+        folder = folder_with_topic(spark, records(spark, [prolog + b for b in bodies], start))
+        assert message_jobs.flag_malformed(spark, folder).count() == 0
+        seen.append((sorted(map(tuple, snapshot_jobs.build_snapshot(spark, folder).collect())),
+                     sorted(map(tuple, forward_jobs.render_update_envelopes(spark, folder).collect()))))
+    assert seen[0] == seen[1] == seen[2] and [r[1] for r in seen[0][1]]
+
+
+def test_every_heavy_person_is_reported(spark):
+    # 30 equally frequent persons and many rare ones.
+    topic = records(spark, [person(f"p{i % 30:02}", "x") for i in range(90)] + [person(f"rare{i}", "x") for i in range(20)])
+    rows = report_jobs.approx_top_persons(spark, folder_with_topic(spark, topic), k=20).collect()
+    assert [(r.rank, r.LoginName, r.count_est) for r in rows] == [(i + 1, f"p{i:02}", 3) for i in range(30)]
 
 
 def test_replays_are_dropped_without_moving_payloads(spark):
@@ -131,10 +153,10 @@ def test_lower_medians(spark):
 def test_resends_within_a_minute_are_found(spark):
     # Made-up requests: (id, second of arrival, client, envelope).
     requests = [(1, 0, "a", "<x/>"), (2, 5, "a", "<x/>"), (3, 50, "a", "<x/>"), (4, 6, "b", "<x/>"), (5, 7, "a", "<y/>"),
-                (6, 111, "a", "<x/>")]
+                (6, 111, "a", "<x/>"), (7, 111, "b", "<x/>"), (8, 200, "a", "<z/>"), (9, 261, "a", "<z/>")]
     folder = folder_with_topic(spark, records(spark, []))
     spark.createDataFrame(requests, "request_id long, s long, client_addr string, envelope string").selectExpr(
         "request_id", "timestamp_seconds(s) AS received_at", "client_addr", "envelope"
     ).write.parquet(f"{folder}/gateway_requests.parquet")
     found = forward_jobs.gateway_resend_detection(spark, folder).collect()
-    assert sorted(map(tuple, found)) == [(2, 1, 5_000), (3, 2, 45_000)]
+    assert sorted(map(tuple, found)) == [(2, 1, 5_000), (3, 4, 44_000), (4, 2, 1_000), (7, 6, 0)]
