@@ -14,6 +14,7 @@ import codecs
 import hashlib
 import json
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,8 +29,10 @@ from entrysnap.llm.tokens import tokenizer_json
 #: Entries a process keeps in each table of known words; beyond, it starts anew.
 KNOWN_WORDS = 250_000
 LONGEST_KNOWN = 64
-#: Tokens that are decoded at a time.
-DECODED_AT_ONCE = 65_536
+#: Characters of a text that are encoded at a time, up to the end of a word.
+ENCODED_AT_ONCE = 65_536
+#: Where a text may be cut: white space never lies inside a token.
+SPACE = re.compile("[ \n]")
 
 #: What the tokenizer file's splitter keeps of ASCII text: contractions, runs of
 #: letters, single digits and runs of other signs; white space only separates.
@@ -47,19 +50,22 @@ def byte_letters() -> list[str]:
 class MergeTransducer:
     """Turns words, given as UTF-8 bytes, into token ids."""
 
+    NO_MERGE = 1 << 63
+
     def __init__(self, vocabulary: dict[str, int], merges: Iterable[tuple[str, str]], word_end: str = ""):
         letters = byte_letters()
         self.inner = [vocabulary[c] for c in letters]
         self.last = [vocabulary[c + word_end] for c in letters]
         self.length = dict.fromkeys(self.inner + self.last, 1)
-        self.merge: dict[tuple[int, int], tuple[int, int]] = {}
+        # By pair: the merge's place in the list in the upper bits, the new token in the lower.
+        self.merge: dict[tuple[int, int], int] = {}
         right_part: dict[int, int] = {}
         reach: dict[int, int] = {}  # by left token: how far its merges so far look ahead
         self.lookahead = 1
         for rank, (a, b) in enumerate(merges):
             left, right = vocabulary[a], vocabulary[b]
             whole = vocabulary[a + b]
-            self.merge.setdefault((left, right), (rank, whole))
+            self.merge.setdefault((left, right), rank << 32 | whole)
             self.length[whole] = self.length[left] + self.length[right]
             # The right token stands only if no earlier merge took its end away.
             ending, beyond = right, 0
@@ -72,25 +78,28 @@ class MergeTransducer:
         self.window = 2 * self.lookahead + 2 * max(self.length.values())
 
     def _merged(self, ids: list[int]) -> list[int]:
-        """Applies merges, the earliest in the list first."""
-        merge = self.merge.get
-        while len(ids) > 1:
-            best = min((m for p in zip(ids, ids[1:]) if (m := merge(p))), default=None)
-            if best is None:
-                break
-            out, i, n = [], 0, len(ids)
-            while i < n:
-                if i + 1 < n and merge((ids[i], ids[i + 1])) == best:
-                    out.append(best[1])
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
+        """Applies merges, the earliest in the list first, from left to right."""
+        merge, none = self.merge.get, self.NO_MERGE
+        found = [merge(p, none) for p in zip(ids, ids[1:])]
+        while found and (best := min(found)) != none:
+            i = found.index(best)
+            ids[i:i + 2] = [best & 0xFFFFFFFF]
+            # Only the pairs beside the new token have changed.
+            del found[i]
+            if i:
+                found[i - 1] = merge((ids[i - 1], ids[i]), none)
+            if i < len(found):
+                found[i] = merge((ids[i], ids[i + 1]), none)
         return ids
 
-    def tokens(self, word: bytes) -> Iterator[int]:
-        """The word's tokens, each as soon as it is final."""
+    def tokens(self, word: bytes) -> Iterable[int]:
+        """The word's tokens. Those of a word longer than the window come as soon as each
+        is final."""
+        if len(word) > self.window:
+            return self._streamed(word)
+        return self._merged([*(self.inner[b] for b in word[:-1]), self.last[word[-1]]]) if word else []
+
+    def _streamed(self, word: bytes) -> Iterator[int]:
         start = 0
         while len(word) - start > self.window:
             final = start + self.window - self.lookahead
@@ -99,8 +108,7 @@ class MergeTransducer:
                     break
                 yield token
                 start += self.length[token]
-        if rest := word[start:]:
-            yield from self._merged([*(self.inner[b] for b in rest[:-1]), self.last[rest[-1]]])
+        yield from self.tokens(word[start:])
 
 
 class TextDecoder:
@@ -145,7 +153,8 @@ class BytePairCodec:
 
     def _word(self, word: str) -> bytes:
         if (ids := self.words.get(word)) is None:
-            ids = np.fromiter(self.transducer.tokens(word.encode()), "<u4").tobytes()
+            tokens = [*self.transducer.tokens(word.encode())]
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
             self._remember(self.words, word, ids)
         return ids
 
@@ -164,27 +173,28 @@ class BytePairCodec:
 
     def _chunk(self, chunk: str) -> bytes:
         if (ids := self.chunks.get(chunk)) is None:
-            parts, at = [], 0
+            parts, at = b"", 0
             for special in self.special_parts.finditer(chunk):
-                parts += self._plain(chunk[at:special.start()]), np.array(self.special[special[0]], "<u4").tobytes()
+                parts += self._plain(chunk[at:special.start()]) + struct.pack("<I", self.special[special[0]])
                 at = special.end()
-            ids = b"".join([*parts, self._plain(chunk[at:])])
+            ids = parts + self._plain(chunk[at:] if at else chunk)
             self._remember(self.chunks, chunk, ids)
         return ids
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The text's token ids; none for null. White space never lies inside a
-        token, so the text is taken word by word."""
+    def encode(self, text: str | None) -> Iterator[np.ndarray]:
+        """The text's token ids in parts, so that memory doesn't grow with the number of
+        its words; none for null."""
         known, make = self.chunks.get, self._chunk
-        chunks = (text or "").replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join([x if (x := known(c)) is not None else make(c) for c in chunks]), "<u4")
+        start, end = 0, len(text or "")
+        while start < end:
+            space = SPACE.search(text, start + ENCODED_AT_ONCE)
+            stop = space.start() if space else end
+            chunks = text[start:stop].replace("\n", " ").split(" ")
+            yield np.frombuffer(b"".join([x if (x := known(c)) is not None else make(c) for c in chunks]), "<u4")
+            start = stop + 1
 
-    def decode(self, ids: np.ndarray) -> Iterator[str]:
-        """The decoded text, in parts."""
-        decoder = TextDecoder(self.token_bytes)
-        for at in range(0, len(ids), DECODED_AT_ONCE):
-            yield decoder.feed(ids[at:at + DECODED_AT_ONCE].tolist())
-        yield decoder.finish()
+    def decoder(self) -> TextDecoder:
+        return TextDecoder(self.token_bytes)
 
 
 @lru_cache(maxsize=2)
@@ -207,12 +217,14 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             counts, encoded, decoded = [], [], []
             for text in batch.column(1):
-                ids = coder.encode(text.as_py())
-                back = hashlib.sha256()
-                for part in coder.decode(ids):
-                    back.update(part.encode())
-                counts.append(len(ids))
-                encoded.append(hashlib.sha256(ids).hexdigest())
+                n, there, back, decoder = 0, hashlib.sha256(), hashlib.sha256(), coder.decoder()
+                for ids in coder.encode(text.as_py()):
+                    n += len(ids)
+                    there.update(ids)
+                    back.update(decoder.feed(ids.tolist()).encode())
+                back.update(decoder.finish().encode())
+                counts.append(n)
+                encoded.append(there.hexdigest())
                 decoded.append(back.hexdigest())
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
                                    pa.array(decoded, pa.string())],

@@ -254,7 +254,7 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0, chunk_byt
     A null ``html`` is an empty payload. A null ``url`` gives a record without one, a null
     ``page_id`` one without a number. Rows with one id, repeated rows too, are records of
     their own; of those with equal payloads and ids one is the response."""
-    return write_archives(saved(chunked(pages, chunk_bytes), "page-chunks"), folder, least_bytes, file_bytes)
+    return write_archives(saved(chunked(pages, chunk_bytes), "page-chunks", "zstd"), folder, least_bytes, file_bytes)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

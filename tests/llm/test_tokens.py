@@ -50,14 +50,21 @@ def test_both_encoders_equal_the_library(library, text):
     want = encoded(library, text)
     assert text_encoder(tokenizer_json()).encode(text).tolist() == want
     coder = codec(tokenizer_json())
-    assert coder.encode(text).tolist() == want
-    assert "".join(coder.decode(np.array(want, "<u4"))) == library.decode(want, skip_special_tokens=False)
+    assert [i for part in coder.encode(text) for i in part] == want
+    decoder = coder.decoder()
+    assert "".join([decoder.feed([i]) for i in want] + [decoder.finish()]) == library.decode(want, skip_special_tokens=False)
 
 
 @settings(max_examples=30, deadline=None)
 @given(st.text("aeinrst", min_size=600, max_size=1500))
 def test_words_longer_than_the_window(library, word):
-    assert codec(tokenizer_json()).encode(word).tolist() == encoded(library, word)
+    assert [i for part in codec(tokenizer_json()).encode(word) for i in part] == encoded(library, word)
+
+
+def test_long_texts_are_encoded_in_parts(library):
+    text = ("some words\nand  more. " * 9000) + "x" * 70_000 + " end\n"
+    parts = [*codec(tokenizer_json()).encode(text)]
+    assert [i for part in parts for i in part] == encoded(library, text) and len(parts) > 3
 
 
 def test_round_trip_digests(docs, library):
