@@ -192,6 +192,11 @@ def build_snapshot(rows: DataFrame, spec: EntitySpec, legacy: bool = False, pres
     scalars = latest_non_empty(rows, spec, keep_blank_key=keep_blank_key)
     kept = newest_distinct(apply_tombstones(object_versions(rows, spec, presence), spec), spec)
     colls = collections_by_entity(kept, spec, legacy)
-    out = scalars.join(colls, spec.key, "left")
+    return with_collections(scalars, colls, spec)
+
+
+def with_collections(scalars: DataFrame, collections: DataFrame, spec: EntitySpec) -> DataFrame:
+    """The snapshot's columns: merged scalars and, '' if none, each type's collection."""
+    out = scalars.join(collections, spec.key, "left")
     return out.select(*spec.merged_columns,
                       *(F.coalesce(F.col(o.name), F.lit("")).alias(o.name) for o in spec.objects))

@@ -160,10 +160,10 @@ def snapshot_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_DIFF_FROM, lo
     Records count up to ``upper_bound``, by default ``as_of``; 'none' counts later ones too."""
     inp = Inputs.load(spark, folder)
     until = {None: as_of, "none": None}.get(upper_bound, upper_bound)
-    return _with_header_list(snapshot_of(inp, as_of, lookback_ms, until=until), inp.spec)
+    return with_header_list(snapshot_of(inp, as_of, lookback_ms, until=until), inp.spec)
 
 
-def _with_header_list(table: DataFrame, spec: EntitySpec) -> DataFrame:
+def with_header_list(table: DataFrame, spec: EntitySpec) -> DataFrame:
     listed = [*spec.header, *spec.item_fields]
     others = [c for c in table.columns if c not in (spec.version, *listed)]
     return table.select(spec.version, F.array(*(c for c in table.columns if c in listed)).alias("header"), *others)
@@ -187,7 +187,7 @@ def write_snapshot(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, lookba
     records = recent.select(F.lit("").alias("topic"), F.lit(0).alias("partition"), F.col("row_key_ms").alias("offset"),
                             "ingest_ms", "payload")
     rows = msg.change_rows(msg.prepare_records(records, spec, text_col="payload"), spec)
-    return _with_header_list(replace_table(snap.build_snapshot(rows, spec), target, location), spec)
+    return with_header_list(replace_table(snap.build_snapshot(rows, spec), target, location), spec)
 
 
 def validate_snapshot_formats(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrysnap.operators import delivery as dl
-from entrysnap.plans.common import Inputs
+from entrysnap.plans.common import DEFAULT_AS_OF, LOOKBACK_MS, Inputs, to_ms
+from entrysnap.plans.snapshot_jobs import with_header_list
 from entrysnap.sources import rawlog
 from entrysnap.sources.checkpoints import job_folder
 from entrysnap.sources.tables import table_path
 from entrysnap.streaming import relay as rs
+from entrysnap.streaming.refresh import RefreshedSnapshot
 
 ID = ["topic", "partition", "offset"]
 
@@ -63,6 +65,18 @@ def resume_stream(spark: SparkSession, folder: str) -> DataFrame:
     return relay.logged().drop("message_type")
 
 
+def refresh_snapshot(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, lookback_ms: int = LOOKBACK_MS,
+                     table: str | None = None, location: str | None = None) -> DataFrame:
+    """The snapshot table brought up to date with the topic records that have arrived since
+    the last run with the same ``table`` and ``location``; without these, a table of its own
+    from all records. Message and item columns are returned as one list."""
+    inp = Inputs.load(spark, folder)
+    location = location or job_folder(spark, "refreshed_snapshot")
+    table = table or f"snapshot_{location.rsplit('-', 1)[-1]}"
+    snapshot = RefreshedSnapshot(spark, inp.spec, table, location, inp.routes.root_types)
+    return with_header_list(snapshot.run(_stream(inp), to_ms(as_of), lookback_ms), inp.spec)
+
+
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The topic stream with replayed records dropped."""
     inp = Inputs.load(spark, folder)

@@ -128,9 +128,13 @@ class RawLog:
         days = [str(r.ingest_date) for r in rows.select("ingest_date").distinct().collect()]
         file_of_day = F.pmod(F.xxhash64(*self.key), F.lit(max_files))
         rows.repartition("ingest_date", file_of_day).write.partitionBy("ingest_date").parquet(target)
+        self.repoint(target, days)
+
+    def repoint(self, folder: str, days: list[str]) -> None:
+        """Make the files in ``folder``, partitioned by date, the content of these days."""
         for day in days:
             self.spark.sql(f"ALTER TABLE {self.table} PARTITION (ingest_date={lit(day)}) "
-                           f"SET LOCATION {lit(f'{target}/ingest_date={day}')}")
+                           f"SET LOCATION {lit(f'{folder}/ingest_date={day}')}")
         self.spark.catalog.refreshTable(self.table)
 
     def purge_before(self, first_kept: str) -> list[str]:
