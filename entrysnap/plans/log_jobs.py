@@ -12,6 +12,7 @@ from entrysnap.functions.text import normalize_payload, utf8_text
 from entrysnap.functions.timecols import utc_date
 from entrysnap.operators import messages as msg
 from entrysnap.operators import records as rec
+from entrysnap.operators.erasure import erase_persons as erase_persons_from
 from entrysnap.plans.common import DEFAULT_AS_OF, Inputs, to_ms
 from entrysnap.sources import rawlog
 from entrysnap.sources.avro import read_avro_archive, write_avro_archive
@@ -97,6 +98,21 @@ def raw_log_compaction(spark: SparkSession, folder: str, max_files: int = 1) ->
     return log.read()
 
 
+def erase_from_log(log: rawlog.RawLog, inp: Inputs, logins: list[str]) -> DataFrame:
+    """Replaces ``log`` by one without the persons with these logins and returns a row for
+    each record that this has changed or dropped."""
+    rows = erase_persons_from(log.read(), inp.spec, logins, inp.routes.root_types)
+    written = log.replace(rows, ~F.col("action").eqNullSafe("dropped"))
+    return written.where("action IS NOT NULL").select(*ID, "action", "items_removed", "objects_removed")
+
+
+def erase_persons(spark: SparkSession, folder: str, logins: tuple[str, ...] = ("qa.loadprobe",)) -> DataFrame:
+    """Persons erased from the raw log of the topic, by default the one that test traffic
+    uses: their items and objects are cut out of messages with other persons' data."""
+    inp = Inputs.load(spark, folder)
+    return erase_from_log(_logged(inp, "raw_log"), inp, list(logins))
+
+
 def raw_log_retention_purge(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                             retention_days: int = 42) -> DataFrame:
     """The raw log without the date partitions wholly outside the horizon."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrysnap.functions.binary import be8_to_long, long_to_be8
@@ -137,13 +137,31 @@ class RawLog:
                            f"SET LOCATION {lit(f'{folder}/ingest_date={day}')}")
         self.spark.catalog.refreshTable(self.table)
 
+    def replace(self, rows: DataFrame, kept: Column) -> DataFrame:
+        """Replace the whole log by those of ``rows`` that are ``kept``, once all rows are
+        written, and return all of them as written. Columns that the log doesn't have are
+        only in what is returned. The former files stay until an operator clears them."""
+        target = f"{self.location}/_replaced/{uuid.uuid4().hex[:12]}"
+        (rows.withColumn("kept", kept).hint("rebalance", "ingest_date", "kept").write
+             .partitionBy("kept", "ingest_date").parquet(target))
+        # A log without any row has no files whose columns could be read.
+        written = self.spark.read.schema(rows.withColumn("kept", kept).schema).parquet(target)
+        days = [str(r.ingest_date) for r in written.where("kept").select("ingest_date").distinct().collect()]
+        before = self.partitions()
+        self.repoint(f"{target}/kept=true", days)
+        self._drop([d for d in before if d not in days])
+        return written
+
     def purge_before(self, first_kept: str) -> list[str]:
         """Drop every partition dated before ``first_kept`` (yyyy-mm-dd)."""
         dropped = [d for d in self.partitions() if d < first_kept]
-        for day in dropped:
+        self._drop(dropped)
+        return dropped
+
+    def _drop(self, days: list[str]) -> None:
+        for day in days:
             self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION (ingest_date={lit(day)})")
         self.spark.catalog.refreshTable(self.table)
-        return dropped
 
 
 def new_table_name(prefix: str) -> str:
