@@ -9,10 +9,13 @@ never stops the job and nothing passes through the driver."""
 from __future__ import annotations
 
 import sys
+import uuid
 from typing import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +59,27 @@ def idempotency_key() -> F.Column:
     return F.concat_ws(":", *(F.col(c).cast("string") for c in IDENTITY))
 
 
+def with_statuses(batch: pa.RecordBatch, transport: Transport) -> pa.RecordBatch:
+    """Sends each envelope of a batch and returns its status."""
+    d = batch.to_pydict()
+    statuses = []
+    for url, key, env, hint in zip(d["endpoint_url"], d["idempotency_key"], d["envelope"], d["hint"]):
+        if env is None:
+            statuses.append("not_rendered")
+            continue
+        try:
+            statuses.append(str(transport.send(url, key, env, hint)))
+        except Exception as exc:
+            statuses.append(f"error: {type(exc).__name__}")
+    return pa.RecordBatch.from_pydict({
+        "topic": d["topic"], "partition": d["partition"], "offset": d["offset"],
+        "endpoint_url": d["endpoint_url"], "idempotency_key": d["idempotency_key"],
+        "status": statuses,
+    }, schema=pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                         ("endpoint_url", pa.string()), ("idempotency_key", pa.string()),
+                         ("status", pa.string())]))
+
+
 def send_envelopes(envelopes: DataFrame, transport_factory: Callable[[], Transport]) -> DataFrame:
     """Send each row's envelope once to its ``endpoint_url`` with its
     idempotency key; one status row per input row. Rows with a null envelope
@@ -71,29 +95,47 @@ def send_envelopes(envelopes: DataFrame, transport_factory: Callable[[], Transpo
         transport = transport_factory()
         try:
             for batch in batches:
-                d = batch.to_pydict()
-                statuses = []
-                for url, key, env, hint in zip(d["endpoint_url"], d["idempotency_key"], d["envelope"], d["hint"]):
-                    if env is None:
-                        statuses.append("not_rendered")
-                        continue
-                    try:
-                        statuses.append(str(transport.send(url, key, env, hint)))
-                    except Exception as exc:
-                        statuses.append(f"error: {type(exc).__name__}")
-                yield pa.RecordBatch.from_pydict({
-                    "topic": d["topic"], "partition": d["partition"], "offset": d["offset"],
-                    "endpoint_url": d["endpoint_url"], "idempotency_key": d["idempotency_key"],
-                    "status": statuses,
-                }, schema=pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
-                                     ("endpoint_url", pa.string()), ("idempotency_key", pa.string()),
-                                     ("status", pa.string())]))
+                yield with_statuses(batch, transport)
         finally:
             transport.close()
 
     return df.mapInArrow(run, STATUS_SCHEMA)
 
 
+def send_and_record(envelopes: DataFrame, transport_factory: Callable[[], Transport], ledger: str,
+                    at_once: int = 500) -> int:
+    """Send like :func:`send_envelopes` and return the number of envelopes, but let each task
+    write its answers to the folder ``ledger`` after every ``at_once`` of them.
+
+    So the answers survive a job that dies later, and a repeated task skips what has an
+    answer. Only the envelopes of one such portion can be sent twice, with the same key.
+    ``envelopes`` must be the same, in the same tasks, when a task is repeated: read them
+    from stored files. The ledger has the columns of ``ATTEMPT_KEY`` and ``outcome``."""
+    cols = [*ATTEMPT_KEY, "endpoint_url", "idempotency_key", "envelope", "hint"]
+    run_id = uuid.uuid4().hex
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = fs.FileSystem.from_uri(ledger)
+        name = f"{run_id}-{TaskContext.get().partitionId()}"
+        portions = (b.slice(at, at_once) for b in batches for at in range(0, len(b), at_once))
+        transport = transport_factory()
+        try:
+            for n, portion in enumerate(portions):
+                path = f"{folder}/{name}-{n}.parquet"
+                if files.get_file_info(path).type == fs.FileType.NotFound:
+                    outcomes = with_statuses(portion, transport).column("status")
+                    answers = pa.table([*(portion.column(c) for c in ATTEMPT_KEY), outcomes], [*ATTEMPT_KEY, "outcome"])
+                    # Readers skip names that begin with an underscore.
+                    unfinished = f"{folder}/_{uuid.uuid4().hex}"
+                    pq.write_table(answers, unfinished, filesystem=files)
+                    files.move(unfinished, path)
+                yield pa.record_batch([pa.array([len(portion)], pa.int64())], names=["n"])
+        finally:
+            transport.close()
+
+    return envelopes.select(*cols).mapInArrow(run, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
 def first_attempt_outcomes(outcomes: DataFrame) -> DataFrame:
     """The outcome of each record's first attempt (copies count once)."""
     return (outcomes.where(F.col("attempt") == 1).dropDuplicates(ATTEMPT_KEY)
