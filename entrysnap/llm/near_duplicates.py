@@ -42,6 +42,8 @@ LEAST_AGREEING = SAMPLES // 2
 
 #: Texts and characters that a tile has, about. A text that is longer has its own.
 TILE_TEXTS, TILE_CHARACTERS = 256, 4_000_000
+#: Texts in a tile of samples.
+SKETCH_TILE = 1024
 #: Shingles whose common weights are summed up at once.
 TILE_SHINGLES = 4096
 #: Rounding that a similarity in single precision may be off by.
@@ -212,15 +214,77 @@ def joined_classes(classes: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray
     return found
 
 
-def links_between_classes(members: DataFrame, docs: DataFrame, weights: Broadcast, threshold: float) -> DataFrame:
-    """Links (src, dst) between the classes of texts that agree in a band. ``members``
-    has ``band``, ``key``, ``doc_id`` and ``class``.
+def met_tiles(members: DataFrame, contents: DataFrame, most_rows: int, most_size: int) -> DataFrame:
+    """Pairs of tiles in which all texts of a band's group meet those of other classes.
 
-    A group's texts are dealt over tiles, those of its largest class apart from the
-    others. Each tile of the others meets itself and every tile after it, so no task
-    has more than two tiles at a time, and the largest class isn't compared with itself.
+    ``members`` has ``band``, ``key``, ``doc_id``, ``class`` and ``large``, which marks the
+    group's largest class, and ``contents`` a ``content`` of some ``size`` by ``doc_id``. A
+    group is dealt over tiles of about ``most_rows`` and ``most_size``, its largest class
+    apart from the others. Each tile of the others meets itself and every tile after it, so
+    no task has more than two tiles at a time, and the largest class isn't compared with
+    itself. Columns are ``band``, ``key``, ``texts`` and, null for a tile that meets itself,
+    ``others``.
     """
-    # Bands often have the very same group, which is compared once.
+    def tiles_of(some: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(some) / most_rows, F.sum(F.when(some, F.col("size"))) / most_size, F.lit(1)))
+
+    group = ["band", "key"]
+    sizes = members.join(contents.select("doc_id", "size"), "doc_id").groupBy(*group).agg(
+        tiles_of(~F.col("large")).alias("n_others"), tiles_of(F.col("large")).alias("n_large"))
+    code = F.xxhash64("doc_id", F.lit(1))
+    tile = F.when(F.col("large"), F.col("n_others") + F.pmod(code, "n_large")).otherwise(F.pmod(code, "n_others"))
+    dealt = members.join(sizes, group).join(contents.select("doc_id", "content"), "doc_id").withColumn("tile", tile)
+    tiles = saved(dealt.groupBy(*group, "n_others", "n_large", "tile")
+                  .agg(F.collect_list(F.struct("doc_id", "class", "content")).alias("texts")), "text-tiles", "zstd")
+    met = tiles.where("tile < n_others").withColumn("other", F.explode(F.expr("sequence(tile, n_others + n_large - 1)")))
+    # A tile that meets itself needs no second copy.
+    met = met.withColumn("other", F.when(F.col("other") > F.col("tile"), F.col("other")))
+    others = tiles.select(*group, F.col("tile").alias("other"), F.col("texts").alias("others"))
+    return met.join(others, [*group, "other"], "left").select(*group, "texts", "others")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+
+
+def likely_partners(a: np.ndarray, b: np.ndarray, band: int) -> np.ndarray:
+    """Which rows of samples ``a`` and ``b`` are likely similar and agree in ``band``, but in
+    no band before it."""
+    agreeing, earlier = np.zeros((len(a), len(b)), np.int16), np.zeros((len(a), len(b)), bool)
+    for k in range(BANDS):
+        whole = np.ones_like(earlier)
+        for column in range(k * BAND_SAMPLES, (k + 1) * BAND_SAMPLES):
+            equal = a[:, column, None] == b[:, column]
+            agreeing += equal
+            whole &= equal
+        if k < band:
+            earlier |= whole
+    return (agreeing >= LEAST_AGREEING) & ~earlier
+
+
+def with_likely_partners(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``members`` that are likely similar to one of another class and have no band
+    before this one in common with it. Only samples travel for that, not texts."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            texts, others = row["texts"], row["others"] or row["texts"]
+            samples = [np.frombuffer(b"".join(x["content"] for x in side), np.uint32).reshape(-1, SAMPLES) for side in (texts, others)]
+            classes, ids = ([np.array([x[c] for x in side]) for side in (texts, others)] for c in ("class", "doc_id"))
+            likely = likely_partners(*samples, row["band"]) & (classes[0][:, None] != classes[1])
+            found = np.unique(np.concatenate([ids[0][likely.any(1)], ids[1][likely.any(0)]]))
+            yield pa.record_batch([pa.array(np.full(len(found), row["band"], np.int32)), pa.array(np.full(len(found), row["key"])),
+                                   pa.array(found)], names=["band", "key", "doc_id"])
+
+    samples = texts.select("doc_id", F.col("samples").alias("content"), F.lit(1).alias("size"))
+    found = met_tiles(members, samples, SKETCH_TILE, SKETCH_TILE).mapInArrow(compare, "band int, key long, doc_id long")
+    return members.join(found.distinct(), ["band", "key", "doc_id"], "left_semi")
+
+
+def links_between_classes(members: DataFrame, texts: DataFrame, docs: DataFrame, weights: Broadcast, threshold: float) -> DataFrame:
+    """Links (src, dst) between the classes of texts that agree in a band. ``members``
+    has ``band``, ``key``, ``doc_id`` and ``class``, ``texts`` their samples."""
+    # Bands often have the very same group, which is compared once, in the first of them.
     digest = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
     groups = (members.groupBy("band", "key", "class").agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
               .groupBy("band", "key").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"),
@@ -229,35 +293,19 @@ def links_between_classes(members: DataFrame, docs: DataFrame, weights: Broadcas
               .select("group.*"))
     open_ = saved(members.join(groups, ["band", "key"])
                   .select("band", "key", "doc_id", "class", (F.col("class") == F.col("largest")).alias("large")), "open-groups")
-    texts = saved(docs.select("doc_id", "text").join(open_.select("doc_id").distinct(), "doc_id", "left_semi")
-                  .withColumn("size", F.length("text")), "open-texts")
-
-    def tiles_of(some: Column) -> Column:
-        return F.ceil(F.greatest(F.count_if(some) / TILE_TEXTS, F.sum(F.when(some, F.col("size"))) / TILE_CHARACTERS, F.lit(1)))
-
-    sizes = open_.join(texts.select("doc_id", "size"), "doc_id").groupBy("band", "key").agg(
-        tiles_of(~F.col("large")).alias("n_others"), tiles_of(F.col("large")).alias("n_large"))
-    code = F.xxhash64("doc_id", F.lit(1))
-    dealt = (open_.join(sizes, ["band", "key"]).join(texts.select("doc_id", "text"), "doc_id")
-             .withColumn("tile", F.when(F.col("large"), F.col("n_others") + F.pmod(code, "n_large")).otherwise(F.pmod(code, "n_others"))))
-    tiles = saved(dealt.groupBy("band", "key", "n_others", "n_large", "tile")
-                  .agg(F.collect_list(F.struct("class", "text")).alias("texts")), "text-tiles")
-    met = tiles.where("tile < n_others").withColumn("other", F.explode(F.expr("sequence(tile, n_others + n_large - 1)")))
-    # A tile that meets itself needs no second copy.
-    met = met.withColumn("other", F.when(F.col("other") > F.col("tile"), F.col("other")))
-    others = tiles.select("band", "key", F.col("tile").alias("other"), F.col("texts").alias("others"))
+    open_ = saved(with_likely_partners(open_, texts), "likely-groups")
+    found = saved(docs.select("doc_id", "text").join(open_.select("doc_id").distinct(), "doc_id", "left_semi")
+                  .select("doc_id", F.col("text").alias("content"), F.length("text").alias("size")), "open-texts", "zstd")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                row = batch.slice(at, 1).to_pylist()[0]
-                both = row["texts"] + (row["others"] or [])
-                found = joined_classes(np.array([x["class"] for x in both]),
-                                       [weighted_shingles(x["text"], weights.value) for x in both], len(row["texts"]), threshold)
-                if found:
-                    yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found)], names=["src", "dst"])
+        for row in _rows(batches):
+            both = row["texts"] + (row["others"] or [])
+            links = joined_classes(np.array([x["class"] for x in both]),
+                                   [weighted_shingles(x["content"], weights.value) for x in both], len(row["texts"]), threshold)
+            if links:
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links)], names=["src", "dst"])
 
-    return met.join(others, ["band", "key", "other"], "left").select("texts", "others").mapInArrow(compare, "src long, dst long")
+    return met_tiles(open_, found, TILE_TEXTS, TILE_CHARACTERS).mapInArrow(compare, "src long, dst long")
 
 
 def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -303,7 +351,7 @@ def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     # Two texts have been compared already.
     members = (groups.where("n > 2").join(classes, "doc_id", "left")
                .select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("class")))
-    joined = connected_components(links_between_classes(members, docs, shared, threshold))
+    joined = connected_components(links_between_classes(members, texts, docs, shared, threshold))
     by_text = (texts.join(classes, "doc_id", "left").select("digest", F.coalesce("component", "doc_id").alias("id"))
                .join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id")))
     members = sketches.select("doc_id", "digest").join(by_text, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))

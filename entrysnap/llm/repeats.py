@@ -49,9 +49,11 @@ GROUPS_PER_PARTITION = 8
 #: Anchors that a task gathers before it passes them on.
 ANCHORS_AT_ONCE = 1_000_000
 
-#: One in so many documents is looked at for common anchors, which have so many
-#: different surroundings there.
-SAMPLED, COMMON = 64, 16
+#: One in so many documents is looked at for common anchors. These have at least so many
+#: different surroundings there, and more than so much of what a group of anchors has on
+#: average. So the same anchors are common however large the documents' table is, as long
+#: as the number of groups stays, and none holds up its group if that grows with the table.
+SAMPLED, COMMON, GROUP_SHARE = 64, 16, 1 / 16
 #: Documents with the same string are spread over so many keys of a join.
 SALTS = 32
 
@@ -146,8 +148,9 @@ CLAIM = {"doc": "<i8", "place": "<i4", "code": "<u4", "around": "<u4", "left": "
 CLAIMS = "shard long, doc_id long, spans array<int>, common array<int>, claims binary"
 
 
-def common_anchors(texts: DataFrame) -> np.ndarray:
-    """The hashes of anchors that very many different surroundings have, in order."""
+def common_anchors(texts: DataFrame, shards: int) -> np.ndarray:
+    """The hashes of anchors that very many different surroundings have, in order, where
+    all anchors meet in ``shards`` groups."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,8 +159,9 @@ def common_anchors(texts: DataFrame) -> np.ndarray:
                 yield pa.record_batch([pa.array(code.view(np.int64)), pa.array(around.view(np.int64))], names=["code", "around"])
 
     some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
-    found = (some.mapInArrow(find, "code long, around long").distinct().groupBy("code").count()
-             .where(F.col("count") >= COMMON).select("code").toPandas()["code"])
+    counts = saved(some.mapInArrow(find, "code long, around long").distinct().groupBy("code").count(), "anchor-counts")
+    group = (counts.agg(F.sum("count")).first()[0] or 0) / shards
+    found = counts.where(F.col("count") >= max(COMMON, GROUP_SHARE * group)).select("code").toPandas()["code"]
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
@@ -366,7 +370,7 @@ def removed_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark.sql(f"DROP TABLE {name}")  # only its name: the files are in a folder of their own
     texts = table.where("doc_id IS NOT NULL").select("doc_id", "text")
 
-    common = common_anchors(texts)
+    common = common_anchors(texts, shards)
     settled = saved(settle_anchors(find_anchors(texts, shards, common)), "settled-anchors")
     asked = settled.where("asked IS NOT NULL").groupBy("doc_id").agg(F.flatten(F.collect_list("asked")).alias("asked"))
     cuts = cut_surroundings(texts.join(asked, "doc_id").select("doc_id", "text", "asked"), shards)
@@ -418,9 +422,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.Series([_without(t, s) for t, s in zip(texts, spans)], dtype=object)
 
     table, spans = removed_passages(docs)
-    spans = spans.select(F.col("doc_id").alias("doc_id_"), F.col("spans").alias("spans_"))
-    return (table.join(spans, F.col("doc_id") == F.col("doc_id_"), "left")
-            .withColumn("text", cut("text", "spans_")).select(*docs.columns))
+    # Aliases keep the spans apart from columns of the same name.
+    joined = table.alias("d").join(spans.alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left")
+    return joined.select(*(cut("d.text", "s.spans").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,8 +184,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)],
                                       names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # One file a task: the manifest itself is a few rows.
-    spread = manifest.select("path", "ids_before").repartition(F.col("path"))
+    # The manifest is a few rows, so Spark would read all files in one task if not told their number.
+    spread = manifest.select("path", "ids_before").repartition(max(manifest.count(), 1))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -53,14 +53,14 @@ def test_a_very_common_passage_does_not_meet_in_one_task(spark):
              for _ in range(3000)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
     assert sorted(map(tuple, passage_digests(docs).collect())) == brute_force(texts)
-    asked = settle_anchors(find_anchors(docs, 8, common_anchors(docs))).where("asked IS NOT NULL").select("asked").collect()
+    asked = settle_anchors(find_anchors(docs, 8, common_anchors(docs, 64))).where("asked IS NOT NULL").select("asked").collect()
     anchors = Counter(code for row in asked for code in row.asked[1::2])
     assert max(anchors.values(), default=0) < 1000
 
 
 def test_cutting_repeats_keeps_rows_and_columns(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, texts[0], "no id")],
-                                 "doc_id long, text string, spans string")
+                                 "doc_id long, text string, spans string").selectExpr("*", "1 AS spans_", "2 AS doc_id_", "3 AS `a.b`")
     got = without_repeats(docs)
     rows = got.collect()
     assert got.columns == docs.columns and len(rows) == len(texts) + 1
