@@ -84,9 +84,10 @@ def raw_log_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return log.read()
 
 
-def raw_log_compaction(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
-    """The raw log, built by one append per source topic and then a repeat of
-    all of them, rewritten into at most ``max_files`` files per date partition."""
+def raw_log_compaction(spark: SparkSession, folder: str, file_bytes: int = rawlog.FILE_BYTES,
+                       max_files: int | None = None) -> DataFrame:
+    """The raw log, built by one append per source topic and then a repeat of all of them,
+    rewritten into files of about ``file_bytes``, at most ``max_files`` per date partition."""
     inp = Inputs.load(spark, folder)
     log = _new_raw_log(spark, "raw_log")
     rows = rawlog.raw_log_rows(inp.topic())
@@ -94,7 +95,7 @@ def raw_log_compaction(spark: SparkSession, folder: str, max_files: int = 1) ->
     for t in topics:
         log.append(rows.where(F.col("topic") == t))
     log.append(rows)
-    log.compact(max_files)
+    log.compact(file_bytes, max_files)
     return log.read()
 
 

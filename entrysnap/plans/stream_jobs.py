@@ -81,8 +81,7 @@ def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The topic stream with replayed records dropped."""
     inp = Inputs.load(spark, folder)
     out = job_folder(spark, "stream_dedupe")
-    d = rs.dedupe_stream(_stream(inp)).select(*ID, "timestamp", "value")
-    rs.run_to_end(d.writeStream.format("parquet").option("path", out + "/data")
+    rs.run_to_end(rs.dedupe_stream(_stream(inp)).writeStream.format("parquet").option("path", out + "/data")
                   .option("checkpointLocation", out + "/checkpoint"))
     return spark.read.parquet(out + "/data")
 
@@ -90,34 +89,24 @@ def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 def stream_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages and bytes per hour window and type, from the stream."""
     inp = Inputs.load(spark, folder)
-    out = job_folder(spark, "stream_counts")
-    rs.write_complete(rs.message_counts_stream(_stream(inp), inp.routes), out + "/data", out + "/checkpoint")
-    r = spark.read.parquet(out + "/data")
-    return r.select("window_start", "message_type", F.col("messages").cast("bigint"), F.col("bytes").cast("bigint"))
+    return rs.aggregate_stream(rs.message_counts_stream(_stream(inp), inp.routes), rs.sums("window_start", "message_type"),
+                               job_folder(spark, "stream_counts"))
 
 
 def stream_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic partition: records read, offset range, gaps, latest time and
-    replays, from two streams over the topic."""
+    """Per topic partition: records read, offset range, gaps, latest time and replays."""
     inp = Inputs.load(spark, folder)
-    out = job_folder(spark, "stream_progress")
-    rs.write_complete(rs.partition_rows_stream(_stream(inp)), out + "/rows", out + "/checkpoint_rows")
-    rs.write_complete(rs.partition_distinct_stream(_stream(inp)), out + "/distinct", out + "/checkpoint_distinct")
-    rows = spark.read.parquet(out + "/rows")
-    dist = spark.read.parquet(out + "/distinct")
-    j = dist.join(rows, ["topic", "partition"])
-    return j.select("topic", "partition", F.col("records").cast("bigint"), "min_offset", "max_offset",
-                    (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).cast("bigint").alias("missing"),
-                    "max_ts", (F.col("rows") - F.col("records")).cast("bigint").alias("replays"))
+    progress = rs.aggregate_stream(rs.partition_progress_stream(_stream(inp)), rs.partition_progress,
+                                   job_folder(spark, "stream_progress"))
+    return progress.select("topic", "partition", "records", "min_offset", "max_offset",
+                           (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).alias("missing"),
+                           F.timestamp_micros("max_micros").alias("max_ts"), "replays")
 
 
 def stream_reject_alerts(spark: SparkSession, folder: str, threshold: int = 3) -> DataFrame:
     """Alerts for senders with at least ``threshold`` rejected messages in a
     ten-minute window."""
     inp = Inputs.load(spark, folder)
-    out = job_folder(spark, "stream_rejects")
-    rs.write_complete(rs.reject_counts_stream(_stream(inp), inp.spec, inp.routes), out + "/data",
-                      out + "/checkpoint")
-    r = spark.read.parquet(out + "/data")
-    return r.where(F.col("rejected") >= threshold).select("window_start", "sender", F.col("rejected").cast("bigint"),
-                                                         F.col("total").cast("bigint"))
+    counts = rs.aggregate_stream(rs.reject_counts_stream(_stream(inp), inp.spec, inp.routes), rs.sums("window_start", "sender"),
+                                 job_folder(spark, "stream_rejects"))
+    return counts.where(F.col("rejected") >= threshold)

@@ -9,6 +9,7 @@ retention purge drops whole partitions from the table."""
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +73,10 @@ def cell_time_problems(cells: DataFrame) -> DataFrame:
                      F.when(differs, F.col("cell") - F.col("row_key_ms")).alias("diff_ms"))
 
 
+#: Payload in a file of a compacted log, before compression.
+FILE_BYTES = 512 * 1024 * 1024
+
+
 class RawLog:
     """An append-only log table partitioned by ``ingest_date``."""
 
@@ -120,15 +125,25 @@ class RawLog:
         """Partition dates (one per day; metadata, not data)."""
         return [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()]
 
-    def compact(self, max_files: int = 1) -> None:
-        """Rewrite every date partition into at most ``max_files`` files in a
-        new folder, all in one job, then repoint the partitions at them."""
+    def compact(self, file_bytes: int = FILE_BYTES, max_files: int | None = None) -> None:
+        """Rewrite every date partition into files of about ``file_bytes`` of payload, but at
+        most ``max_files``, in a new folder, all in one job, then repoint the partitions at
+        them. Each file is written by a task of its own."""
         target = f"{self.location}/_compacted/{uuid.uuid4().hex[:12]}"
         rows = self.read()
-        days = [str(r.ingest_date) for r in rows.select("ingest_date").distinct().collect()]
-        file_of_day = F.pmod(F.xxhash64(*self.key), F.lit(max_files))
-        rows.repartition("ingest_date", file_of_day).write.partitionBy("ingest_date").parquet(target)
-        self.repoint(target, days)
+        total, files = 0, []
+        for day, size in rows.groupBy("ingest_date").agg(F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)))).collect():
+            count = min(max(1, round(size / file_bytes)), max_files or sys.maxsize)
+            files.append((day, total, count))
+            total += count
+        if not files:
+            return
+        # One row per day.
+        by_day = F.broadcast(self.spark.createDataFrame(files, "ingest_date date, first int, count int"))
+        file = F.col("first") + F.pmod(F.xxhash64(*self.key), F.col("count")).cast("int")
+        placed = rows.join(by_day, "ingest_date").repartitionById(total, file)
+        placed.select(*rows.columns).write.partitionBy("ingest_date").parquet(target)
+        self.repoint(target, [str(day) for day, *_ in files])
 
     def repoint(self, folder: str, days: list[str]) -> None:
         """Make the files in ``folder``, partitioned by date, the content of these days."""

@@ -8,6 +8,8 @@ batch overwrites or skips its own output instead of duplicating it."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from entrysnap.operators import messages as msg
 from entrysnap.sources import rawlog
 from entrysnap.sources.tables import TOPIC_SCHEMA, Routes
 from entrysnap.spec import EntitySpec
+from entrysnap.streaming.replays import mark_replays, without_replays
 
 ID = msg.IDENTITY
 
@@ -131,57 +134,65 @@ class Relay:
 # ---------------------------------------------------------------------------
 
 def dedupe_stream(stream: DataFrame) -> DataFrame:
-    """Each record identity once; seen identities are kept in the query's
-    checkpointed state, so replays in later batches or after a restart are
-    dropped."""
-    return stream.dropDuplicates(ID)
+    """Identity, timestamp and value of each record once; what has been seen is kept in the
+    query's checkpointed state, so replays in later batches or after a restart are dropped."""
+    rows = stream.select(*ID, F.unix_micros("timestamp").alias("micros"), "value")
+    return without_replays(rows).select(*ID, F.timestamp_micros("micros").alias("timestamp"), "value")
 
 
 def message_counts_stream(stream: DataFrame, routes: Routes) -> DataFrame:
-    """Distinct records per UTC hour window and message type. No watermark:
-    a late record still counts in its own window (the state keeps every
-    window, as the count must include arbitrarily late records)."""
+    """Each record's UTC hour window and message type, with its ``messages`` (1) and ``bytes``
+    to add up."""
     from entrysnap.functions.text import normalize_payload
-    d = dedupe_stream(stream)
     mtype = msg.message_type_of(normalize_payload(utf8_text(F.col("value"))), routes.root_types)
-    ms = F.unix_millis("timestamp")
-    return (d.select(utc_window_start(ms, 3_600_000).alias("window_start"),
-                     F.coalesce(mtype, F.lit("none")).alias("message_type"),
-                     F.coalesce(F.octet_length("value"), F.lit(0)).alias("len"))
-             .groupBy("window_start", "message_type").agg(F.count(F.lit(1)).alias("messages"),
-                                                          F.sum("len").alias("bytes")))
+    hour = utc_window_start(F.unix_millis("timestamp"), 3_600_000)
+    return without_replays(stream.select(*ID, hour.alias("window_start"), F.coalesce(mtype, F.lit("none")).alias("message_type"),
+                                         F.lit(1).cast("long").alias("messages"),
+                                         F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("bytes"))).drop(*ID)
 
 
-def partition_rows_stream(stream: DataFrame) -> DataFrame:
-    """All rows per topic partition (replays included)."""
-    return stream.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
+def partition_progress(rows: DataFrame) -> DataFrame:
+    """Records, replays, offset range and latest time per topic partition; results for some
+    of the rows each give those for all of them in the same way."""
+    return rows.groupBy("topic", "partition").agg(
+        F.sum("records").alias("records"), F.sum("replays").alias("replays"), F.min("min_offset").alias("min_offset"),
+        F.max("max_offset").alias("max_offset"), F.max("max_micros").alias("max_micros"))
 
 
-def partition_distinct_stream(stream: DataFrame) -> DataFrame:
-    """Distinct offsets per topic partition with their range and latest time."""
-    return dedupe_stream(stream).groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-        F.max("timestamp").alias("max_ts"))
+def partition_progress_stream(stream: DataFrame) -> DataFrame:
+    """One row per record for :func:`partition_progress`."""
+    marked = mark_replays(stream.select(*ID, F.unix_micros("timestamp").alias("max_micros")))
+    replay = F.col("replayed").cast("long")
+    return marked.select("topic", "partition", (1 - replay).alias("records"), replay.alias("replays"),
+                         F.col("offset").alias("min_offset"), F.col("offset").alias("max_offset"), "max_micros")
 
 
 FIRST_FROM = r"<(?:[A-Za-z_][\w.\-]*:)?From>([^<]*)</(?:[A-Za-z_][\w.\-]*:)?From>"
 
 
 def reject_counts_stream(stream: DataFrame, spec: EntitySpec, routes: Routes, window_ms: int = 600_000) -> DataFrame:
-    """Per ten-minute UTC window and sender: rejected and total distinct
-    records. The sender is the first complete From element's text."""
-    d = dedupe_stream(stream)
-    prepared = msg.prepare_records(d, spec, routes.root_types)
+    """Each record's ten-minute UTC window and sender, with ``rejected`` (1 or 0) and ``total``
+    (1) to add up. The sender is the first complete From element's text."""
+    prepared = msg.prepare_records(stream, spec, routes.root_types)
     sender = F.regexp_extract(F.coalesce(F.col("payload"), F.lit("")), FIRST_FROM, 1)
-    return (prepared.select(utc_window_start(F.col("ingest_ms"), window_ms).alias("window_start"),
-                            sender.alias("sender"), F.col("reject_reason").isNotNull().cast("long").alias("bad"))
-                    .groupBy("window_start", "sender").agg(F.sum("bad").alias("rejected"),
-                                                           F.count(F.lit(1)).alias("total")))
+    return without_replays(prepared.select(*ID, utc_window_start(F.col("ingest_ms"), window_ms).alias("window_start"),
+                                           sender.alias("sender"),
+                                           F.col("reject_reason").isNotNull().cast("long").alias("rejected"),
+                                           F.lit(1).cast("long").alias("total"))).drop(*ID)
+
+
+def sums(*by: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds up all other columns per ``by``."""
+    return lambda rows: rows.groupBy(*by).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in by))
+
 
+def aggregate_stream(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Runs the stream to its present end and returns its aggregate since its first run.
 
-def write_complete(agg: DataFrame, path: str, checkpoint: str) -> None:
-    """Run a streaming aggregation to the end, keeping the full current result
-    in a table that every micro-batch overwrites."""
+    Each micro-batch is aggregated by itself and stored under its id, so a repeated batch
+    replaces its own part and no groups are kept as state. ``aggregate`` must give the same
+    from its own results as from the rows behind them."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    run_to_end(agg.writeStream.outputMode("complete").foreachBatch(sink).option("checkpointLocation", checkpoint))
+        aggregate(batch).write.mode("overwrite").parquet(f"{folder}/parts/batch={batch_id}")
+    run_to_end(stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{folder}/checkpoint"))
+    return aggregate(stream.sparkSession.read.parquet(f"{folder}/parts").drop("batch"))

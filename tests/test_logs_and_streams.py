@@ -1,16 +1,22 @@
 """Raw log maintenance and the relay stream on made-up records."""
 
 import os
+import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from entrysnap.operators import delivery as dl
+from entrysnap.plans import message_jobs, stream_jobs
+from entrysnap.plans.common import Inputs
 from entrysnap.sources import rawlog
 from entrysnap.sources.tables import Route, Routes
 from entrysnap.streaming import relay as rs
+from entrysnap.streaming.replays import BLOCK, add_offsets
 from helpers import SMALL_SPEC, attr, records, update
 
 ROUTES = Routes((Route("add_ex", "AddEntryExRequest", "https://a.example.invalid/x", "urn:x", False),
@@ -61,6 +67,19 @@ def test_compaction_keeps_contents(spark):
         assert len(files) <= 1
 
 
+def test_compaction_makes_files_of_one_size(spark):
+    payloads = [update(attr("LoginName", f"u{i}") + attr("Email", "x" * 1000)) for i in range(330)]
+    # Two days: 300 records and 30.
+    log = _log(spark, "t_sizes")
+    log.append(rawlog.raw_log_rows(records(spark, payloads, step_ms=287_999)))
+    log.compact(file_bytes=30 * len(payloads[0]))
+    rows = log.read().groupBy("ingest_date", F.input_file_name().alias("file")).count().collect()
+    sizes = {day: sorted(r["count"] for r in rows if str(r.ingest_date) == day) for day in ("1970-01-01", "1970-01-02")}
+    assert len(sizes["1970-01-01"]) == 10 and sizes["1970-01-01"][-1] < 60 and sizes["1970-01-02"] == [30]
+    log.compact(file_bytes=30 * len(payloads[0]), max_files=2)
+    assert log.read().select("ingest_date", F.input_file_name()).distinct().count() == 3
+
+
 def test_purge_drops_whole_old_partitions(spark):
     recs = records(spark, _payloads(10), start_ms=0, step_ms=86_400_000)
     log = _log(spark, "t_purge")
@@ -136,3 +155,49 @@ def test_send_errors_become_statuses(spark):
                                "idempotency_key string, envelope string")
     got = {r.offset: r.status for r in dl.send_envelopes(df, Flaky).collect()}
     assert got == {0: "ok", 1: "error: ConnectionError", 2: "not_rendered", 3: "ok"}
+
+
+def test_seen_offsets_are_kept_as_ranges():
+    rng = random.Random(1)
+    starts = ends = np.zeros(0, np.int64)
+    left = list(range(200))
+    rng.shuffle(left)
+    while left:
+        taken, left = left[:9], left[9:]
+        starts, ends = add_offsets(starts, ends, np.array(taken))
+        seen = set(range(200)) - set(left)
+        assert [x for s, e in zip(starts, ends) for x in range(s, e)] == sorted(seen)
+        assert all(e < s for e, s in zip(ends, starts[1:]))
+    assert (starts.tolist(), ends.tolist()) == ([0], [200])
+
+
+def test_replays_are_told_over_batches_and_restarts(spark):
+    base = tempfile.mkdtemp(prefix="entrysnap-replays-")
+    waves = [[0, 1, 2, 2, 5], [1, 3, 5, BLOCK, BLOCK + 1], [4, 3, BLOCK + 1, BLOCK - 1]]
+    recs = records(spark, ["x"])
+    for i, offsets in enumerate(waves):
+        wave = recs.drop("offset").join(spark.createDataFrame([(o,) for o in offsets], "offset long"))
+        wave.select(recs.columns).coalesce(1).write.parquet(f"{base}/topic/wave{i}")
+        stream = rs.partition_progress_stream(rs.read_topic_stream(spark, base + "/topic/*", max_files_per_trigger=1))
+        got = rs.aggregate_stream(stream, rs.partition_progress, base + "/progress").collect()
+        rows = [o for w in waves[:i + 1] for o in w]
+        assert [(r.records, r.replays, r.min_offset, r.max_offset) for r in got] == [
+            (len(set(rows)), len(rows) - len(set(rows)), 0, max(rows))]
+
+
+def test_stream_jobs_count_every_record_once(spark):
+    folder = data_dir("odd")
+    inp = Inputs.load(spark, folder)
+    once = inp.topic().dropDuplicates(["topic", "partition", "offset"])
+    got = stream_jobs.stream_dedupe(spark, folder)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, once.select(got.columns).collect()), key=str)
+
+    types = message_jobs.route_messages(spark, folder).select("topic", "partition", "offset", "message_type")
+    want = (once.join(types, ["topic", "partition", "offset"])
+            .groupBy(F.date_trunc("hour", "timestamp"), F.coalesce("message_type", F.lit("none")))
+            .agg(F.count("*"), F.sum(F.coalesce(F.length("value"), F.lit(0)))))
+    assert {tuple(r) for r in stream_jobs.stream_message_counts(spark, folder).collect()} == {tuple(r) for r in want.collect()}
+
+    rejected = message_jobs.flag_malformed(spark, folder).count()
+    alerts = stream_jobs.stream_reject_alerts(spark, folder, threshold=0).agg(F.sum("rejected"), F.sum("total")).first()
+    assert tuple(alerts) == (rejected, once.count())
