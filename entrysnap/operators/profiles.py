@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from entrysnap.operators.messages import IDENTITY
 from entrysnap.operators.components import connected_components
+from entrysnap.operators.ranking import numbered
 from entrysnap.spec import EntitySpec
 
 
@@ -101,10 +102,9 @@ def entity_timeline(rows: DataFrame, spec: EntitySpec) -> DataFrame:
     key = spec.key
     items = item_rows(rows).where(F.col(key) != "")
     non_empty = sum((F.col(c) != "").cast("int") for c in spec.scalars if c != key)
-    w = Window.partitionBy(key).orderBy("ingest_ms", "topic", "partition", "offset", "item_pos")
-    return items.select(key, F.row_number().over(w).cast("bigint").alias("seq"), *IDENTITY, "item_pos",
-                        "ingest_ms", "message_type", F.col("From").alias("sender"),
-                        non_empty.cast("int").alias("n_scalars"), "object_types")
+    narrow = items.select(key, *IDENTITY, "item_pos", "ingest_ms", "message_type", F.col("From").alias("sender"),
+                          non_empty.cast("int").alias("n_scalars"), "object_types", "ord")
+    return numbered(narrow, [key], "seq").select(key, "seq", *(c for c in narrow.columns if c not in (key, "ord")))
 
 
 def entity_activity_top_k(rows: DataFrame, spec: EntitySpec, k: int = 100) -> DataFrame:

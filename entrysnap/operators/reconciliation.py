@@ -12,6 +12,7 @@ from entrysnap.functions.sqltext import lit
 from entrysnap.operators import incremental as inc
 from entrysnap.operators import snapshot as snap
 from entrysnap.operators.components import connected_components
+from entrysnap.operators.ranking import numbered
 from entrysnap.spec import EntitySpec
 
 
@@ -101,10 +102,9 @@ def profile_sources(rows: DataFrame, spec: EntitySpec, lookback_ms: int) -> Data
     # Grouping by the object id too keeps the partitioning of the step before.
     records = survivors.groupBy(spec.key, "object_type", "object_id", "record").agg(
         F.max(F.struct("ord", "sender")).alias("newest"))
-    newest_first = Window.partitionBy(spec.key, "object_type").orderBy(F.col("newest.ord").desc())
-    objects = records.select(spec.key, F.col("object_type").alias("column_name"),
-                             F.row_number().over(newest_first).alias("position"), F.col("record").alias("value"),
-                             "newest.sender", "newest.ord")
+    ranked = numbered(records.select("*", "newest.*"), [spec.key, "object_type"], "position", newest_first=True)
+    objects = ranked.select(spec.key, F.col("object_type").alias("column_name"), F.col("position").cast("int"),
+                            F.col("record").alias("value"), "sender", "ord")
     found = newest_values(rows, spec).withColumn("position", F.lit(0)).unionByName(objects)
     return found.select(spec.key, "column_name", "position", "value", "ord.topic", "ord.partition", "ord.offset",
                         "ord.item_pos", "sender", F.col("ord.ingest_ms").alias("said_ms"),

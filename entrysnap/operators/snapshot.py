@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrysnap.functions.sqltext import ident, lit
+from entrysnap.operators.ranking import numbered
 from entrysnap.spec import EntitySpec
 
 RECORD_SEPARATOR = "#\n"
@@ -114,13 +115,11 @@ def object_versions(rows: DataFrame, spec: EntitySpec, presence: str = "id",
                        F.coalesce(flag.cast("string"), F.lit("")).alias("flag"), sender.alias("sender"))
 
 
-def object_history(rows: DataFrame, spec: EntitySpec) -> DataFrame:
+def object_history(versions: DataFrame, spec: EntitySpec) -> DataFrame:
     """Every object version per entity and type, newest first (``rank`` 1),
     tombstones included."""
-    versions = object_versions(rows, spec)
-    w = Window.partitionBy(spec.key, "object_type").orderBy(F.col("ord").desc())
-    return versions.select(spec.key, "object_type", "object_id", "version", "deleted", "record",
-                           F.row_number().over(w).cast("int").alias("rank"))
+    ranked = numbered(versions, [spec.key, "object_type"], "rank", newest_first=True)
+    return ranked.select(spec.key, "object_type", "object_id", "version", "deleted", "record", F.col("rank").cast("int"))
 
 
 def apply_tombstones(versions: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -146,10 +145,8 @@ def newest_distinct(survivors: DataFrame, spec: EntitySpec) -> DataFrame:
 
 def distinct_objects(survivors: DataFrame, spec: EntitySpec) -> DataFrame:
     """Each entity's kept records per type, ``position`` 1 for the newest."""
-    kept = newest_distinct(survivors, spec)
-    w = Window.partitionBy(spec.key, "object_type").orderBy(F.col("ord").desc())
-    return kept.select(spec.key, "object_type", F.row_number().over(w).cast("int").alias("position"),
-                       "object_id", "record", "object_values")
+    kept = numbered(newest_distinct(survivors, spec), [spec.key, "object_type"], "position", newest_first=True)
+    return kept.select(spec.key, "object_type", F.col("position").cast("int"), "object_id", "record", "object_values")
 
 
 def join_records(records_newest_first: Column, legacy: bool = False) -> Column:

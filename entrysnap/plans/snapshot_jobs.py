@@ -62,10 +62,7 @@ def object_history(spark: SparkSession, folder: str, lookback="default") -> Data
     """Every object version per person and type, newest first, tombstones
     included; lookback='none' takes all records."""
     inp = Inputs.load(spark, folder)
-    from pyspark.sql import Window
-    w = Window.partitionBy(inp.spec.key, "object_type").orderBy(F.col("ord").desc())
-    return _versions(inp, lookback).select(inp.spec.key, "object_type", "object_id", "version", "deleted", "record",
-                                           F.row_number().over(w).cast("int").alias("rank"))
+    return snap.object_history(_versions(inp, lookback), inp.spec)
 
 
 def _survivors(inp: Inputs) -> DataFrame:
@@ -208,6 +205,6 @@ def linked_person_groups(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs.load(spark, folder)
     ensure_checkpoint_dir(spark)
     snapshot = snapshot_of(inp).checkpoint()
-    current = snap.distinct_objects(_survivors(inp), inp.spec).select(
+    current = snap.newest_distinct(_survivors(inp), inp.spec).select(
         inp.spec.key, "object_type", F.col("object_values").alias("fields")).checkpoint()
     return prof.linked_person_groups(snapshot, current, inp.spec)
