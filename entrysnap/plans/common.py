@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from entrysnap.operators import messages as msg
 from entrysnap.operators import snapshot as snap
-from entrysnap.sources.tables import Routes, load_routes, load_spec, read_table, read_topic
+from entrysnap.sources.tables import Routes, distinct_records, load_routes, load_spec, read_table, read_topic
 from entrysnap.spec import EntitySpec
 
 # Default clock of the snapshot jobs and the 42-day lookback horizon.
@@ -52,6 +52,10 @@ class Inputs:
             t = t.where(F.col("timestamp") < F.timestamp_millis(F.lit(to_ms(until) + 1)))
         return t
 
+    def records(self) -> DataFrame:
+        """Each topic record once, for jobs that need whole payloads."""
+        return distinct_records(self.topic())
+
     def prepared(self, as_of=None, lookback_ms: int | None = LOOKBACK_MS, until=None) -> DataFrame:
         """Topic records decoded, routed, parsed and validated. Replayed copies are still
         there: they are dropped from what a job returns, which is smaller to shuffle."""

@@ -122,7 +122,7 @@ def gateway_resend_detection(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _prepared(inp: Inputs) -> DataFrame:
-    return msg.prepare_records(inp.topic().dropDuplicates(ID), inp.spec, inp.routes.root_types)
+    return msg.prepare_records(inp.records(), inp.spec, inp.routes.root_types)
 
 
 def rendered(inp: Inputs, prepared: DataFrame, message_type: str) -> DataFrame:
@@ -161,12 +161,12 @@ def audit_lines(inp: Inputs, envelopes: DataFrame) -> DataFrame:
     return ok.select(*ID, F.concat(audit_date_text(F.col("ingest_ms")), F.col("envelope")).alias("line"))
 
 
-def append_audit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """One audit line per forwarded update: send date, then the envelope;
-    appended to a text audit log."""
+def append_audit_log(spark: SparkSession, folder: str, audit_log: str | None = None) -> DataFrame:
+    """One audit line per forwarded update: send date, then the envelope; appended to the
+    text files in ``audit_log``, without which the run has a log of its own."""
     inp = Inputs.load(spark, folder)
     lines = audit_lines(inp, all_rendered(inp, _prepared(inp)))
-    lines.select("line").write.mode("append").text(job_folder(spark, "audit_log"))
+    lines.select("line").write.mode("append").text(audit_log or job_folder(spark, "audit_log"))
     return lines
 
 
@@ -190,9 +190,8 @@ def forward_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _routed(inp: Inputs) -> DataFrame:
     from entrysnap.functions.text import normalize_payload, utf8_text
-    recs = inp.topic().select(*ID, "value").dropDuplicates(ID)
     mtype = msg.message_type_of(normalize_payload(utf8_text(F.col("value"))), inp.routes.root_types)
-    return recs.select(*ID, mtype.alias("message_type")).where(F.col("message_type").isNotNull())
+    return inp.topic().select(*ID, mtype.alias("message_type")).dropDuplicates(ID).where(F.col("message_type").isNotNull())
 
 
 def _outcomes(inp: Inputs, table: str | None) -> DataFrame:

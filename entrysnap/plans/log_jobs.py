@@ -28,7 +28,7 @@ DEFAULT_REPLAY_TO = datetime(2026, 11, 2, tzinfo=timezone.utc)
 
 
 def _distinct_prepared(inp: Inputs) -> DataFrame:
-    return msg.prepare_records(inp.topic().dropDuplicates(ID), inp.spec, inp.routes.root_types)
+    return msg.prepare_records(inp.records(), inp.spec, inp.routes.root_types)
 
 
 def stamp_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +171,7 @@ def archive_avro(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw payload archived as a one-field Avro record and read
     back."""
     inp = Inputs.load(spark, folder)
-    recs = inp.topic().select(*ID, "value").dropDuplicates(ID).select(utf8_text(F.col("value")).alias("rec"))
+    recs = inp.records().select(utf8_text(F.col("value")).alias("rec"))
     path = job_folder(spark, "avro_archive")
     write_avro_archive(recs, path)
     return read_avro_archive(spark, path)

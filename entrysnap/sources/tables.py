@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from entrysnap.sources.checkpoints import ensure_checkpoint_dir
 from entrysnap.spec import EntitySpec
 
 TOPIC_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -26,6 +28,24 @@ def read_topic(spark: SparkSession, folder: str, name: str = "entry_topic") -> D
     return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(folder, name))
 
 
+def distinct_records(topic: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
+    """The records of a topic table once each, without shuffling their payloads.
+
+    Surplus copies are found by identity and known by their file and row there. Up to
+    ``broadcast_rows`` of them are sent to the tasks that read the table; only if there are
+    more do records meet them in a shuffle."""
+    ensure_checkpoint_dir(topic.sparkSession)
+    identity = ["topic", "partition", "offset"]
+    place = [F.col("_metadata.file_path").alias("file_"), F.col("_metadata.row_index").alias("row_")]
+    repeated = topic.groupBy(*identity).count().where("count > 1").select(*identity)
+    copy = F.row_number().over(Window.partitionBy(*identity).orderBy("file_", "row_"))
+    surplus = (topic.select(*identity, *place).join(repeated, identity).withColumn("copy", copy).where("copy > 1")
+               .select("file_", "row_").checkpoint())
+    few = surplus.count() <= broadcast_rows
+    return topic.select("*", *place).join(F.broadcast(surplus) if few else surplus, ["file_", "row_"],
+                                          "left_anti").select(*topic.columns)
+
+
 def load_spec(spark: SparkSession, folder: str, name: str = "spec_fields") -> EntitySpec:
     """The entity spec from its table (one row per column)."""
     return EntitySpec.from_rows(read_table(spark, folder, name).collect())

@@ -11,6 +11,7 @@ from entrysnap.operators.components import connected_components
 from entrysnap.operators import delivery
 from entrysnap.operators.records import lower_medians
 from entrysnap.plans import forward_jobs, message_jobs, report_jobs, snapshot_jobs
+from entrysnap.sources.tables import distinct_records, read_topic
 from entrysnap.sources.versioned import replace_table
 from entrysnap.spec import EntitySpec
 from helpers import attr, records, update
@@ -160,3 +161,22 @@ def test_resends_within_a_minute_are_found(spark):
     ).write.parquet(f"{folder}/gateway_requests.parquet")
     found = forward_jobs.gateway_resend_detection(spark, folder).collect()
     assert sorted(map(tuple, found)) == [(2, 1, 5_000), (3, 4, 44_000), (4, 2, 1_000), (7, 6, 0)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [100_000, 0])
+def test_replays_are_dropped_without_moving_payloads(spark, broadcast_rows):
+    topic = read_topic(spark, data_dir("odd"))
+    once = distinct_records(topic, broadcast_rows)
+    want = topic.dropDuplicates(["topic", "partition", "offset"]).select(once.columns)
+    assert once.count() == want.count() < topic.count()
+    assert once.exceptAll(want).isEmpty()
+    if broadcast_rows:
+        plan = once._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_the_audit_log_lasts(spark):
+    folder = folder_with_topic(spark, records(spark, [person("a", "x"), person("b", "y")]))
+    log = tempfile.mkdtemp(prefix="entrysnap-audit-")
+    lines = [r.line for _ in range(2) for r in forward_jobs.append_audit_log(spark, folder, log).collect()]
+    assert len(lines) == 4 and sorted(r.value for r in spark.read.text(log).collect()) == sorted(lines)
