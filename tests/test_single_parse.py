@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from entrysnap.operators import snapshot as snap
+from entrysnap.operators.ranking import numbered
 from entrysnap.plans.common import Inputs
 
 
@@ -22,3 +23,10 @@ def test_history_of_a_person_is_merged_by_hours(spark):
         expected.setdefault(r.LoginName, []).append((tuple(r.ord), r.v))
     assert {r.LoginName: (r.n_rows, r.versions) for r in history.collect()} == {
         k: (len(v), [x for _, x in sorted(v)]) for k, v in expected.items()}
+
+
+def test_counts_for_row_numbers_are_not_broadcast(spark):
+    rows = spark.range(100).select((F.col("id") % 3).alias("key"), F.struct((F.col("id") * 3_600_000).alias("ingest_ms")).alias("ord"))
+    out = numbered(rows, ["key"], "n")
+    assert "Broadcast" not in out._jdf.queryExecution().sparkPlan().toString()
+    assert out.where("key = 0").agg(F.max("n")).first()[0] == 34
