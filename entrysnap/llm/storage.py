@@ -4,20 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrysnap.sources.checkpoints import job_folder
+from entrysnap.sources.checkpoints import saved
 from entrysnap.sources.tables import read_table
 
+__all__ = ["documents", "saved"]
+
 
 def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, "documents").select(*columns or "*")
-
-
-def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
-    """``df`` written once below the shared checkpoint folder and read back.
-
-    Later steps read the finished files, so a lost executor costs no
-    recomputation and every step sees the same rows. Tables of long texts are best
-    stored with ``compression`` 'zstd'."""
-    path = job_folder(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,11 +1,13 @@
 """Jobs that use a message's content several times parse it once, and no step's work or
 memory grows with the square of a person's rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from entrysnap.operators import snapshot as snap
 from entrysnap.operators.ranking import numbered
+from entrysnap.plans import log_jobs
 from entrysnap.plans.common import Inputs
 
 
@@ -25,6 +27,12 @@ def test_history_of_a_person_is_merged_by_hours(spark):
         k: (len(v), [x for _, x in sorted(v)]) for k, v in expected.items()}
 
 
+@pytest.mark.parametrize("job", [
+    log_jobs.sent_time_skew_report], ids=lambda j: j.__name__)
+def test_results_come_from_stored_parses(spark, job):
+    assert "from_xml" not in plan(job(spark, data_dir("sf0.001")))
+
+
 def test_counts_for_row_numbers_are_not_broadcast(spark):
     rows = spark.range(100).select((F.col("id") % 3).alias("key"), F.struct((F.col("id") * 3_600_000).alias("ingest_ms")).alias("ord"))
     out = numbered(rows, ["key"], "n")
