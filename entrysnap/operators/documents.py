@@ -76,12 +76,8 @@ def render_ok_sql(message_type: str) -> str:
     return f"coalesce({parsed} AND {checks}, false)"
 
 
-def render_envelopes(prepared: DataFrame, spec: EntitySpec, message_type: str, namespace_uri: str) -> DataFrame:
-    """Rendered envelopes of the records of one message type: ``ok`` and the
-    envelope text (null when a required element is missing or the payload
-    does not parse)."""
+def _envelope_sql(spec: EntitySpec, message_type: str, namespace_uri: str) -> str:
     root = ROOTS[message_type]
-    recs = prepared.where(F.col("message_type") == message_type)
     if message_type == "add":
         body = (f"concat('<con:{root}>', coalesce({_item_body_sql('try_element_at(items, 1)', False)}, ''), "
                 f"'</con:{root}>')")
@@ -89,10 +85,24 @@ def render_envelopes(prepared: DataFrame, spec: EntitySpec, message_type: str, n
         items = f"array_join(transform(coalesce(items, array()), i -> concat('<con:EntryItem>', {_item_body_sql('i', True)}, '</con:EntryItem>')), '')"
         cop = f"CASE WHEN msg.ComplexOperId IS NULL THEN '' ELSE {_el('ComplexOperId', 'try_element_at(msg.ComplexOperId, 1)')} END"
         body = f"concat('<con:{root}>', {_header_sql(spec)}, {cop}, {items}, '</con:{root}>')"
-    ok = F.expr(render_ok_sql(message_type))
-    env = F.expr(_envelope(body, lit(namespace_uri)))
-    out = recs.select("*", ok.alias("ok"))
-    return out.select("*", F.when(F.col("ok"), env).alias("envelope"))
+    return _envelope(body, lit(namespace_uri))
+
+
+def render_all(prepared: DataFrame, spec: EntitySpec, namespaces: dict[str, str]) -> DataFrame:
+    """Rendered envelopes of the records of all message types in ``namespaces``, which has
+    the namespace of each, in one pass: ``ok`` and the envelope text (null when a required
+    element is missing or the payload does not parse)."""
+    def by_type(sql) -> Column:
+        return F.expr("CASE message_type " + " ".join(f"WHEN {lit(t)} THEN {sql(t)}" for t in namespaces) + " END")
+
+    recs = prepared.where(F.col("message_type").isin(*namespaces))
+    out = recs.select("*", by_type(render_ok_sql).alias("ok"))
+    return out.select("*", F.when(F.col("ok"), by_type(lambda t: _envelope_sql(spec, t, namespaces[t]))).alias("envelope"))
+
+
+def render_envelopes(prepared: DataFrame, spec: EntitySpec, message_type: str, namespace_uri: str) -> DataFrame:
+    """Like :func:`render_all`, for the records of one message type."""
+    return render_all(prepared, spec, {message_type: namespace_uri})
 
 
 # ---------------------------------------------------------------------------

@@ -8,7 +8,7 @@ batch overwrites or skips its own output instead of duplicating it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from entrysnap.operators import delivery as dl
 from entrysnap.operators import documents as doc
 from entrysnap.operators import messages as msg
 from entrysnap.sources import rawlog
-from entrysnap.sources.tables import TOPIC_SCHEMA, Routes
+from entrysnap.sources.tables import TOPIC_SCHEMA, Route, Routes
 from entrysnap.spec import EntitySpec
 from entrysnap.streaming.replays import mark_replays, without_replays
 
@@ -60,6 +60,14 @@ def run_to_end(stream_writer) -> None:
         raise q.exception()
 
 
+def render_routed(prepared: DataFrame, spec: EntitySpec, routes: Collection[Route]) -> DataFrame:
+    """The envelope of each record that has one of these routes, with its ``endpoint_url``."""
+    urls = F.create_map(*(F.lit(x) for r in routes for x in (r.message_type, r.endpoint_url)))
+    out = doc.render_all(prepared, spec, {r.message_type: r.namespace_uri for r in routes})
+    return out.select(*ID, "ingest_ms", "message_type", F.try_element_at(urls, F.col("message_type")).alias("endpoint_url"),
+                      "ok", "envelope")
+
+
 class Relay:
     """The relay: stamp and log every record, then route, render, audit and
     forward each message. Logging comes first in every micro-batch, so a
@@ -85,14 +93,7 @@ class Relay:
             #    id with overwrite, so a replay replaces its own output.
             prepared = msg.prepare_records(self.undelivered(batch.dropDuplicates(ID), batch_id), self.spec,
                                            self.routes.root_types)
-            parts = []
-            for r in self.routes.routes:
-                env = doc.render_envelopes(prepared, self.spec, r.message_type, r.namespace_uri)
-                parts.append(env.select(*ID, "ingest_ms", "message_type", F.lit(r.endpoint_url).alias("endpoint_url"),
-                                        "ok", "envelope"))
-            envelopes = parts[0]
-            for p in parts[1:]:
-                envelopes = envelopes.unionByName(p)
+            envelopes = render_routed(prepared, self.spec, self.routes.routes)
             envelopes = envelopes.persist()
             from entrysnap.functions.timecols import audit_date_text
             audited = [r.message_type for r in self.routes.routes if r.audit]
