@@ -14,6 +14,7 @@ from entrysnap.operators import messages as msg
 from entrysnap.plans.common import Inputs
 from entrysnap.sources.checkpoints import ensure_checkpoint_dir, job_folder
 from entrysnap.sources.topicsink import write_topic_records
+from entrysnap.streaming.relay import render_routed
 
 ID = msg.IDENTITY
 ATTEMPT_COLUMNS = [*ID, "attempt", "attempted_at", "endpoint_url", "outcome"]
@@ -132,13 +133,7 @@ def rendered(inp: Inputs, prepared: DataFrame, message_type: str) -> DataFrame:
 
 
 def all_rendered(inp: Inputs, prepared: DataFrame) -> DataFrame:
-    parts = [rendered(inp, prepared, r.message_type).select(*ID, "ingest_ms", "message_type", "endpoint_url", "ok",
-                                                             "envelope")
-             for r in inp.routes.routes]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return render_routed(prepared, inp.spec, inp.routes.routes)
 
 
 def _render_job(message_type: str):

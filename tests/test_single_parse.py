@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from entrysnap.operators import snapshot as snap
 from entrysnap.operators.ranking import numbered
-from entrysnap.plans import log_jobs
+from entrysnap.plans import forward_jobs, log_jobs
 from entrysnap.plans.common import Inputs
 
 
@@ -33,6 +33,11 @@ def test_results_come_from_stored_parses(spark, job):
     assert "from_xml" not in plan(job(spark, data_dir("sf0.001")))
 
 
+def test_envelopes_of_all_types_come_from_one_parse(spark):
+    inp = Inputs.load(spark, data_dir("sf0.001"))
+    assert plan(forward_jobs.all_rendered(inp, inp.prepared())).count("from_xml") == 1
+
+
 def test_counts_for_row_numbers_are_not_broadcast(spark):
     rows = spark.range(100).select((F.col("id") % 3).alias("key"), F.struct((F.col("id") * 3_600_000).alias("ingest_ms")).alias("ord"))
     out = numbered(rows, ["key"], "n")
