@@ -12,7 +12,7 @@ from entrysnap.operators import delivery as dl
 from entrysnap.operators import documents as doc
 from entrysnap.operators import messages as msg
 from entrysnap.plans.common import Inputs
-from entrysnap.sources.checkpoints import ensure_checkpoint_dir, job_folder
+from entrysnap.sources.checkpoints import ensure_checkpoint_dir, job_folder, saved
 from entrysnap.sources.topicsink import write_topic_records
 from entrysnap.streaming.relay import render_routed
 
@@ -132,8 +132,8 @@ def rendered(inp: Inputs, prepared: DataFrame, message_type: str) -> DataFrame:
         "endpoint_url", F.lit(route.endpoint_url))
 
 
-def all_rendered(inp: Inputs, prepared: DataFrame) -> DataFrame:
-    return render_routed(prepared, inp.spec, inp.routes.routes)
+def all_rendered(inp: Inputs, prepared: DataFrame, audited_only: bool = False) -> DataFrame:
+    return render_routed(prepared, inp.spec, [r for r in inp.routes.routes if r.audit or not audited_only])
 
 
 def _render_job(message_type: str):
@@ -160,7 +160,8 @@ def append_audit_log(spark: SparkSession, folder: str, audit_log: str | None = N
     """One audit line per forwarded update: send date, then the envelope; appended to the
     text files in ``audit_log``, without which the run has a log of its own."""
     inp = Inputs.load(spark, folder)
-    lines = audit_lines(inp, all_rendered(inp, _prepared(inp)))
+    # Stored, so that the log and the returned rows come from one rendering.
+    lines = saved(audit_lines(inp, all_rendered(inp, _prepared(inp), audited_only=True)), "audit-lines", "zstd")
     lines.select("line").write.mode("append").text(audit_log or job_folder(spark, "audit_log"))
     return lines
 

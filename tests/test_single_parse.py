@@ -28,7 +28,7 @@ def test_history_of_a_person_is_merged_by_hours(spark):
 
 
 @pytest.mark.parametrize("job", [
-    log_jobs.sent_time_skew_report], ids=lambda j: j.__name__)
+    log_jobs.sent_time_skew_report, forward_jobs.append_audit_log], ids=lambda j: j.__name__)
 def test_results_come_from_stored_parses(spark, job):
     assert "from_xml" not in plan(job(spark, data_dir("sf0.001")))
 
