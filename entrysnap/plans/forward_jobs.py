@@ -17,6 +17,8 @@ from entrysnap.sources.topicsink import write_topic_records
 from entrysnap.streaming.relay import render_routed
 
 ID = msg.IDENTITY
+#: Payload in a partition, where payloads are shuffled.
+PARTITION_BYTES = 64 * 1024 * 1024
 ATTEMPT_COLUMNS = [*ID, "attempt", "attempted_at", "endpoint_url", "outcome"]
 
 
@@ -219,7 +221,11 @@ def resend_failed_deliveries(spark: SparkSession, folder: str, outcomes_table: s
     # Stored, as the outcomes that it is read from change below.
     todo = state.select(*ID, "message_type", F.try_element_at(urls, F.col("message_type")).alias("endpoint_url"),
                         "last_outcome", (F.col("attempts") + 1).cast("int").alias("next_attempt")).checkpoint()
-    failed = inp.topic().join(todo.select(*ID), ID, "left_semi").dropDuplicates(ID)
+    # Payloads meet their identities here, so there are as many partitions as these need.
+    size = inp.topic().agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES + 1)
+    failed = inp.topic().repartition(parts, *ID).join(
+        todo.select(*ID).repartition(parts, *ID).hint("merge"), ID, "left_semi").dropDuplicates(ID)
     prepared = msg.prepare_records(failed, inp.spec, inp.routes.root_types)
     to_send = all_rendered(inp, prepared).where("envelope IS NOT NULL").select(
         *ID, "endpoint_url", dl.idempotency_key().alias("idempotency_key"), "envelope")
