@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from entrysnap.functions.timecols import utc_date, utc_hour
 from entrysnap.operators import messages as msg
 from entrysnap.plans.common import Inputs
+from entrysnap.sources.checkpoints import saved
 
 ID = msg.IDENTITY
 # Records before this instant train the delivery-failure model; later ones are scored.
@@ -99,8 +100,8 @@ def delivery_failure_model(spark: SparkSession, folder: str, train_until=DEFAULT
     inp = Inputs.load(spark, folder)
     first = (inp.table("delivery_outcomes").where(F.col("attempt") == 1).dropDuplicates([*ID, "attempt"])
              .select(*ID, "endpoint_url", (F.col("outcome") != "ok").cast("double").alias("label")))
-    data = _shapes(inp).join(first, ID)
-    data = data.withColumn("log_bytes", F.log1p("bytes"))
+    # Stored, as each step of the training passes over all rows.
+    data = saved(_shapes(inp).join(first, ID).withColumn("log_bytes", F.log1p("bytes")), "message-shapes")
     cats = ["message_type", "sender", "endpoint_url"]
     # Hashing needs no list of all senders.
     stages = [FeatureHasher(inputCols=cats, outputCol="hashed", numFeatures=4096)]
