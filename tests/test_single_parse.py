@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from entrysnap.operators import snapshot as snap
 from entrysnap.operators.ranking import numbered
-from entrysnap.plans import forward_jobs, log_jobs, report_jobs
+from entrysnap.plans import forward_jobs, log_jobs, report_jobs, snapshot_jobs
 from entrysnap.plans.common import Inputs
 
 
@@ -28,7 +28,7 @@ def test_history_of_a_person_is_merged_by_hours(spark):
 
 
 @pytest.mark.parametrize("job", [
-    log_jobs.sent_time_skew_report, forward_jobs.append_audit_log, report_jobs.delivery_failure_model], ids=lambda j: j.__name__)
+    log_jobs.sent_time_skew_report, forward_jobs.append_audit_log, report_jobs.delivery_failure_model, snapshot_jobs.snapshot_diff], ids=lambda j: j.__name__)
 def test_results_come_from_stored_parses(spark, job):
     assert "from_xml" not in plan(job(spark, data_dir("sf0.001")))
 
