@@ -28,7 +28,8 @@ def test_history_of_a_person_is_merged_by_hours(spark):
 
 
 @pytest.mark.parametrize("job", [
-    log_jobs.sent_time_skew_report, forward_jobs.append_audit_log, report_jobs.delivery_failure_model, snapshot_jobs.snapshot_diff, log_jobs.daily_message_volume], ids=lambda j: j.__name__)
+    log_jobs.sent_time_skew_report, log_jobs.daily_message_volume, report_jobs.delivery_failure_model,
+    snapshot_jobs.snapshot_diff, snapshot_jobs.linked_person_groups, forward_jobs.append_audit_log], ids=lambda j: j.__name__)
 def test_results_come_from_stored_parses(spark, job):
     assert "from_xml" not in plan(job(spark, data_dir("sf0.001")))
 
