@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from entrysnap.operators import incremental as inc
 from entrysnap.operators import messages as msg
 from entrysnap.operators import snapshot as snap
+from entrysnap.sources.checkpoints import saved
 from entrysnap.sources.versioned import replace_table
 from entrysnap.spec import EntitySpec
 from entrysnap.streaming.relay import run_to_end
@@ -30,7 +31,8 @@ class RefreshedSnapshot:
         """Merges topic records into the stored parts."""
         recent = snap.filter_lookback(records, as_of_ms, lookback_ms)
         rows = msg.change_rows(msg.prepare_records(recent, self.spec, self.root_types), self.spec)
-        parts = inc.snapshot_parts(rows, self.spec)
+        # Stored, so that each payload is parsed once for both kinds of parts.
+        parts = inc.snapshot_parts(saved(snap.merge_columns(rows, self.spec), "change-rows"), self.spec)
         session = records.sparkSession
         if session.catalog.tableExists(self.parts_table):
             session.catalog.refreshTable(self.parts_table)
