@@ -124,13 +124,13 @@ def daily_relay(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs.load(spark, folder)
     answers = inp.table("delivery_outcomes").dropDuplicates(dl.ATTEMPT_KEY).select(*dl.ATTEMPT_KEY, F.col("outcome").alias("hint"))
     relay = DailyRelay(inp, job_folder(spark, "daily_relay"), rawlog.new_table_name("daily_log"), answers=answers)
-    arrived = utc_date(F.unix_millis("timestamp"))
-    day, last = inp.topic().agg(F.min(arrived), F.max(arrived)).first()
+    # Laid out by day first, so that a day's run reads that day's records only.
+    arrived = job_folder(spark, "arrived")
+    by_day = inp.topic().withColumn("day", utc_date(F.unix_millis("timestamp")))
+    by_day.hint("rebalance", "day").write.partitionBy("day").parquet(arrived, compression="zstd")
+    topic = spark.read.schema(by_day.schema).parquet(arrived)
+    day, last = topic.agg(F.min("day"), F.max("day")).first()
     while day and day <= last:
-        relay.run(inp.topic().where((F.col("timestamp") >= utc_midnight(day)) & (F.col("timestamp") < utc_midnight(day + timedelta(1)))), day)
+        relay.run(topic.where(F.col("day") == F.lit(day)).drop("day"), day)
         day += timedelta(1)
     return relay.state()
-
-
-def utc_midnight(day: date) -> F.Column:
-    return F.timestamp_millis(F.lit((day - date(1970, 1, 1)).days * 86_400_000))
