@@ -13,7 +13,7 @@ a smaller id. Only a few places of each text have to meet those of others:
    still be shared by two later documents, which an exact grouping tells.
 4. Anchors that very many surroundings have, at the ends of very common passages,
    would all meet in one task. A sample of the documents tells them beforehand, and
-   the least document of each string around them is found by partial aggregation.
+   the strings around them meet by their own hashes, each once from every task.
 """
 
 from __future__ import annotations
@@ -42,20 +42,18 @@ WIDTH = BEFORE + MATCH
 #: A string of 50 bytes around an anchor has so many bytes on one side of it at least.
 SIDE = BEFORE // 2
 
-#: Anchors meet in groups by hash, so many for each shuffle partition. A task has one
-#: group in memory at a time.
+#: What meets in a shuffle partition is compared in so many groups, one after the other,
+#: which bounds the memory that comparing takes.
 GROUPS_PER_PARTITION = 8
 
-#: Anchors that a task gathers before it passes them on.
-ANCHORS_AT_ONCE = 1_000_000
+#: Anchors or strings that a task gathers before it passes them on.
+ROWS_AT_ONCE = 1_000_000
 
 #: One in so many documents is looked at for common anchors. These have at least so many
 #: different surroundings there, and more than so much of what a group of anchors has on
 #: average. So the same anchors are common however large the documents' table is, as long
 #: as the number of groups stays, and none holds up its group if that grows with the table.
 SAMPLED, COMMON, GROUP_SHARE = 64, 16, 1 / 16
-#: Documents with the same string are spread over so many keys of a join.
-SALTS = 32
 
 SPANS = pa.list_(pa.int32())
 
@@ -121,6 +119,16 @@ def _seen_before(code: np.ndarray, doc: np.ndarray, or_later: bool = False) -> n
     return out
 
 
+def _dealt(shard: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, pa.Array]:
+    """The shards that rows go to, and for each a blob of its rows' columns."""
+    order = np.argsort(shard, kind="stable")
+    starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    columns = [c[order] for c in columns]
+    # Column after column: that compresses better.
+    blobs = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(starts, np.append(starts[1:], len(order)))]
+    return shard[order][starts], pa.array(blobs, pa.binary())
+
+
 def _columns(blobs: list[pa.Buffer], kinds: Iterable[str]) -> list[np.ndarray]:
     """The columns that each blob has one after the other."""
     kinds = [np.dtype(k) for k in kinds]
@@ -134,6 +142,13 @@ def _columns(blobs: list[pa.Buffer], kinds: Iterable[str]) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip(*parts)]
 
 
+def _groups(code: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of each group that is compared at once; equal codes are in one group."""
+    group = mixed(code.astype(np.uint64)) >> np.uint64(32)
+    group %= np.uint64(GROUPS_PER_PARTITION)
+    return (rows for k in range(GROUPS_PER_PARTITION) if len(rows := np.flatnonzero(group == k)))
+
+
 def _settled(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     """Rows that carry the surroundings of settled anchors as removed spans."""
     order = np.argsort(doc, kind="stable")
@@ -165,10 +180,14 @@ def common_anchors(texts: DataFrame, shards: int) -> np.ndarray:
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
+def _to_shards(rows: DataFrame, shards: int) -> DataFrame:
+    return rows.repartitionById(shards, F.col("shard").cast("int"))
+
+
 def find_anchors(texts: DataFrame, shards: int, common: np.ndarray) -> DataFrame:
-    """Each task's anchors by shard of their hash. Copies within a task are settled
-    at once, so a passage that very many documents share comes from each task once.
-    Of anchors whose hash is in ``common`` only the positions are passed on."""
+    """Each task's anchors, dealt over ``shards`` partitions by their hash. Copies within
+    a task are settled at once, so a passage that very many documents share comes from
+    each task once. Of anchors whose hash is in ``common`` only the positions are passed on."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +197,7 @@ def find_anchors(texts: DataFrame, shards: int, common: np.ndarray) -> DataFrame
                 found = anchors(text_bytes(text.as_py()))
                 waiting.append((np.full(len(found[0]), doc_id), *found))
                 n += len(found[0])
-                if n >= ANCHORS_AT_ONCE:
+                if n >= ROWS_AT_ONCE:
                     yield from pass_on(waiting)
                     waiting, n = [], 0
         if n:
@@ -201,19 +220,14 @@ def find_anchors(texts: DataFrame, shards: int, common: np.ndarray) -> DataFrame
                 yield pa.record_batch([pa.array(keys % shards), pa.array(keys), pa.nulls(len(keys), SPANS), places,
                                        pa.nulls(len(keys), pa.binary())], names=names)
                 seen[many] = True
-        shard = (code % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(np.where(seen, shards, shard), kind="stable")[:len(seen) - int(seen.sum())]
-        keys = shard[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=-1))
         claims = {"doc": doc, "place": place, "code": code >> np.uint64(32), "around": around >> np.uint64(32),
                   "left": left >> np.uint64(48), "right": right >> np.uint64(48)}
-        claims = [claims[name].astype(kind) for name, kind in CLAIM.items()]
-        # Column after column: that compresses better.
-        blobs = [b"".join(c[i].tobytes() for c in claims) for i in np.split(order, starts[1:])]
-        yield pa.record_batch([pa.array(keys[starts]), pa.nulls(len(starts), pa.int64()), pa.nulls(len(starts), SPANS),
-                               pa.nulls(len(starts), SPANS), pa.array(blobs, pa.binary())], names=names)
+        keys, blobs = _dealt((code[~seen] % np.uint64(shards)).astype(np.int64),
+                             [claims[name][~seen].astype(kind) for name, kind in CLAIM.items()])
+        yield pa.record_batch([pa.array(keys), pa.nulls(len(keys), pa.int64()), pa.nulls(len(keys), SPANS),
+                               pa.nulls(len(keys), SPANS), blobs], names=names)
 
-    return texts.mapInArrow(find, CLAIMS)
+    return _to_shards(texts.mapInArrow(find, CLAIMS), shards)
 
 
 def settle_anchors(claims: DataFrame) -> DataFrame:
@@ -221,34 +235,40 @@ def settle_anchors(claims: DataFrame) -> DataFrame:
     surroundings must be compared, the position and the anchor's code, and the
     positions of common anchors."""
 
-    def settle(table: pa.Table) -> pa.Table:
-        schema = pa.schema([("doc_id", pa.int64()), ("spans", SPANS), ("asked", SPANS), ("common", SPANS)])
-        passed = table.filter(pc.is_valid(table["doc_id"]))
-        out = [pa.table([passed["doc_id"], passed["spans"], pa.nulls(len(passed), SPANS), passed["common"]], schema=schema)]
-        blobs = [blob.as_buffer() for blob in table["claims"].drop_null()]
-        if blobs:
-            doc, place, code, around, left, right = _columns(blobs, CLAIM.values())
+    names = ["doc_id", "spans", "asked", "common"]
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blobs = []
+        for batch in batches:
+            blobs += [blob.as_buffer() for blob in batch["claims"].drop_null()]
+            passed = batch.filter(pc.is_valid(batch["doc_id"]))
+            yield pa.record_batch([passed["doc_id"], passed["spans"], pa.nulls(len(passed), SPANS), passed["common"]], names=names)
+        if not blobs:
+            return
+        claims = _columns(blobs, CLAIM.values())
+        for rows in _groups(claims[2]):
+            doc, place, code, around, left, right = (c[rows] for c in claims)
             # With the code each hash has 64 bits, or 48 for a side, where a chance match is harmless.
             around, left, right = (code.astype(np.uint64) << np.uint64(32) | x for x in (around, left, right))
             seen = _seen_before(around, doc)
             if seen.any():
                 done = _settled(doc[seen], place[seen].astype(np.int64))
-                out.append(pa.table([*done.columns, pa.nulls(len(done), SPANS)], schema=schema))
-            # Others can only share a string if they share the anchor with one of its sides.
-            shared = _seen_before(left, doc, or_later=True) | _seen_before(right, doc, or_later=True)
-            open_ = np.flatnonzero(shared & ~seen)
+                yield pa.record_batch([*done.columns, pa.nulls(len(done), SPANS)], names=names)
+            # Others can only share a string if they share the anchor with one of its sides. What
+            # a settled one has, the first with the same surroundings has too.
+            open_ = np.flatnonzero(~seen)
+            open_ = open_[_seen_before(left[open_], doc[open_], or_later=True) | _seen_before(right[open_], doc[open_], or_later=True)]
             if len(open_):
                 open_ = open_[np.argsort(doc[open_], kind="stable")]
                 keys, asked = _lists(doc[open_], np.column_stack([place[open_], code[open_].view("<i4")]))
-                out.append(pa.table([pa.array(keys), pa.nulls(len(keys), SPANS), asked, pa.nulls(len(keys), SPANS)], schema=schema))
-        return pa.concat_tables(out)
+                yield pa.record_batch([pa.array(keys), pa.nulls(len(keys), SPANS), asked, pa.nulls(len(keys), SPANS)], names=names)
 
-    return claims.groupBy("shard").applyInArrow(settle, "doc_id long, spans array<int>, asked array<int>, common array<int>")
+    return claims.mapInArrow(settle, "doc_id long, spans array<int>, asked array<int>, common array<int>")
 
 
 def cut_surroundings(asked: DataFrame, shards: int) -> DataFrame:
-    """The surroundings of the anchors in question, by shard of the anchor's code.
-    ``asked`` has doc_id, text and the lists that ask for the text."""
+    """The surroundings of the anchors in question, dealt over ``shards`` partitions by
+    the anchor's code. ``asked`` has doc_id, text and the lists that ask for the text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,13 +282,10 @@ def cut_surroundings(asked: DataFrame, shards: int) -> DataFrame:
             doc, place, code, around = (np.concatenate(x) for x in zip(*found))
             # Other bits than those that all codes of an earlier shard share.
             shard = (mixed(code.view(np.uint32).astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-            blobs = [b"".join((doc[i].astype("<i8").tobytes(), place[i].astype("<i4").tobytes(), code[i].astype("<i4").tobytes(),
-                               around[i].tobytes())) for i in np.split(order, starts[1:])]
-            yield pa.record_batch([pa.array(shard[order][starts]), pa.array(blobs, pa.binary())], names=["shard", "around"])
+            keys, blobs = _dealt(shard, [doc.astype("<i8"), place.astype("<i4"), code.astype("<i4"), around])
+            yield pa.record_batch([pa.array(keys), blobs], names=["shard", "around"])
 
-    return asked.mapInArrow(cut, "shard long, around binary")
+    return _to_shards(asked.mapInArrow(cut, "shard long, around binary"), shards)
 
 
 def repeated_strings(doc: np.ndarray, code: np.ndarray, around: np.ndarray) -> np.ndarray:
@@ -303,27 +320,45 @@ def repeated_strings(doc: np.ndarray, code: np.ndarray, around: np.ndarray) -> n
 def compare_surroundings(cuts: DataFrame) -> DataFrame:
     """Removed spans (doc_id, spans) from surroundings that differ."""
 
-    def compare(table: pa.Table) -> pa.Table:
-        doc, place, code, around = _columns([blob.as_buffer() for blob in table["around"]], ("<i8", "<i4", "<i4", f"V{WIDTH}"))
-        around = around.view(np.uint8).reshape(-1, WIDTH)
-        row, column = np.nonzero(np.diff(repeated_strings(doc, code, around).astype(np.int8), prepend=0, append=0))
-        # Runs of neighbouring strings: the first one's start, and the last one's end.
-        row, first, last = row[::2], column[::2], column[1::2] - 1
-        start = place[row] - BEFORE
-        order = np.argsort(doc[row], kind="stable")
-        if not len(order):
-            return pa.table({"doc_id": pa.array([], pa.int64()), "spans": pa.array([], SPANS)})
-        keys, spans = _lists(doc[row][order], np.column_stack([start + first, start + last + MATCH])[order])
-        return pa.table({"doc_id": keys, "spans": spans})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blobs = [blob.as_buffer() for batch in batches for blob in batch["around"]]
+        if not blobs:
+            return
+        columns = _columns(blobs, ("<i8", "<i4", "<i4", f"V{WIDTH}"))
+        for rows in _groups(columns[2].view(np.uint32)):
+            doc, place, code, around = (c[rows] for c in columns)
+            around = around.view(np.uint8).reshape(-1, WIDTH)
+            row, column = np.nonzero(repeated_strings(doc, code, around))
+            if len(row):
+                yield _removed(doc[row], place[row].astype(np.int64) - BEFORE + column)
+
+    return cuts.mapInArrow(compare, "doc_id long, spans array<int>")
+
 
-    return cuts.groupBy("shard").applyInArrow(compare, "doc_id long, spans array<int>")
+def _removed(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """The spans that strings of 50 bytes cover, by document."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)))
+    last = np.append(first[1:], len(doc)) - 1
+    keys, spans = _lists(doc[first], np.column_stack([start[first], start[last] + MATCH]))
+    return pa.record_batch([pa.array(keys), spans], names=["doc_id", "spans"])
 
 
-def common_repeats(asked: DataFrame) -> DataFrame:
+#: A string around a common anchor as it is passed on.
+STRING = {"doc": "<i8", "start": "<i4", "code": "<u8"}
+
+
+def common_repeats(asked: DataFrame, shards: int) -> DataFrame:
     """Removed spans (doc_id, spans) around common anchors. ``asked`` has doc_id, text
-    and the anchors' positions."""
+    and the anchors' positions.
+
+    Strings meet by their hashes in ``shards`` partitions. Those that a task has in an
+    earlier document are settled there, so it passes on each string of a common passage
+    from one document only."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n = [], 0
         for batch in batches:
             for doc_id, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 data = text_bytes(text.as_py())
@@ -332,15 +367,52 @@ def common_repeats(asked: DataFrame) -> DataFrame:
                 total = np.zeros(len(data) + 1, np.uint64)
                 np.cumsum(BYTE_CODES[data] * powers(1, len(data)), out=total[1:])
                 code = mixed((total[start + MATCH] - total[start]) * powers(-1, len(data) + 1)[start])
-                yield pa.record_batch([pa.array(np.full(len(start), doc_id, np.int64)), pa.array(start, pa.int32()),
-                                       pa.array(code.view(np.int64))], names=["doc_id", "start", "code"])
+                waiting.append((np.full(len(start), doc_id, np.int64), start, code))
+                n += len(start)
+                if n >= ROWS_AT_ONCE:
+                    yield from pass_on(waiting)
+                    waiting, n = [], 0
+        if n:
+            yield from pass_on(waiting)
+
+    names = ["shard", "doc_id", "spans", "strings"]
+
+    def pass_on(waiting: list[tuple]) -> Iterator[pa.RecordBatch]:
+        doc, start, code = (np.concatenate(x) for x in zip(*waiting))
+        seen = _seen_before(code, doc)
+        if seen.any():
+            done = _removed(doc[seen], start[seen])
+            yield pa.record_batch([pa.array(done["doc_id"].to_numpy() % shards), *done.columns, pa.nulls(len(done), pa.binary())], names=names)
+        keys, blobs = _dealt((code[~seen] % np.uint64(shards)).astype(np.int64),
+                             [c[~seen].astype(kind) for c, kind in zip((doc, start, code), STRING.values())])
+        yield pa.record_batch([pa.array(keys), pa.nulls(len(keys), pa.int64()), pa.nulls(len(keys), SPANS), blobs], names=names)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blobs = []
+        for batch in batches:
+            blobs += [blob.as_buffer() for blob in batch["strings"].drop_null()]
+            yield batch.filter(pc.is_valid(batch["doc_id"]))
+        if blobs:
+            doc, start, code = _columns(blobs, STRING.values())
+            seen = np.zeros(len(doc), bool)
+            for rows in _groups(code):
+                seen[rows] = _seen_before(code[rows], doc[rows])
+            # A document's strings have met in many places; its spans are put together in one.
+            keys, found = _dealt(doc[seen] % shards, [doc[seen], start[seen]])
+            yield pa.record_batch([pa.array(keys), pa.nulls(len(keys), pa.int64()), pa.nulls(len(keys), SPANS), found], names=names)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blobs = []
+        for batch in batches:
+            blobs += [blob.as_buffer() for blob in batch["strings"].drop_null()]
+            yield batch.filter(pc.is_valid(batch["doc_id"])).select(["doc_id", "spans"])
+        if blobs:
+            doc, start = _columns(blobs, (STRING["doc"], STRING["start"]))
+            yield _removed(doc, start.astype(np.int64))
 
-    strings = saved(asked.mapInArrow(cut, "doc_id long, start int, code long"), "common-strings")
-    least = (strings.groupBy("code").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).where("least < last")
-             .select("code", "least", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")))
-    salted = strings.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
-    return (salted.join(least, ["code", "salt"]).where("doc_id > least")
-            .select("doc_id", F.array("start", F.col("start") + MATCH).alias("spans")))
+    schema = "shard long, doc_id long, spans array<int>, strings binary"
+    met = _to_shards(asked.mapInArrow(cut, schema), shards).mapInArrow(meet, schema)
+    return _to_shards(met, shards).mapInArrow(gather, "doc_id long, spans array<int>")
 
 
 def covered(n: int, spans: np.ndarray) -> np.ndarray:
@@ -362,7 +434,6 @@ def removed_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = partitions * GROUPS_PER_PARTITION
     path = job_folder(spark, "documents")
     name = f"documents_{path[-12:]}"
     docs.write.bucketBy(partitions, "doc_id").options(path=path, compression="zstd").saveAsTable(name)
@@ -370,14 +441,14 @@ def removed_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark.sql(f"DROP TABLE {name}")  # only its name: the files are in a folder of their own
     texts = table.where("doc_id IS NOT NULL").select("doc_id", "text")
 
-    common = common_anchors(texts, shards)
-    settled = saved(settle_anchors(find_anchors(texts, shards, common)), "settled-anchors")
+    common = common_anchors(texts, partitions * GROUPS_PER_PARTITION)
+    settled = saved(settle_anchors(find_anchors(texts, partitions, common)), "settled-anchors")
     asked = settled.where("asked IS NOT NULL").groupBy("doc_id").agg(F.flatten(F.collect_list("asked")).alias("asked"))
-    cuts = cut_surroundings(texts.join(asked, "doc_id").select("doc_id", "text", "asked"), shards)
+    cuts = cut_surroundings(texts.join(asked, "doc_id").select("doc_id", "text", "asked"), partitions)
     spans = settled.where("spans IS NOT NULL").select("doc_id", "spans").union(compare_surroundings(cuts))
     if len(common):
         places = settled.where("common IS NOT NULL").groupBy("doc_id").agg(F.flatten(F.collect_list("common")).alias("common"))
-        spans = spans.union(common_repeats(texts.join(places, "doc_id").select("doc_id", "text", "common")))
+        spans = spans.union(common_repeats(texts.join(places, "doc_id").select("doc_id", "text", "common"), partitions))
     return table, spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 

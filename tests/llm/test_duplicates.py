@@ -9,7 +9,7 @@ import pytest
 
 from entrysnap.llm.embedding_links import link_vectors
 from entrysnap.llm.near_duplicates import common_weights, duplicate_groups, without_near_duplicates
-from entrysnap.llm.repeats import common_anchors, find_anchors, passage_digests, settle_anchors, without_repeats
+from entrysnap.llm.repeats import common_anchors, common_repeats, find_anchors, passage_digests, settle_anchors, without_repeats
 
 
 def words(rng, n):
@@ -58,6 +58,25 @@ def test_a_very_common_passage_does_not_meet_in_one_task(spark):
     assert max(anchors.values(), default=0) < 1000
 
 
+def test_copies_of_whole_texts_are_not_compared_again(spark):
+    rng = random.Random(8)
+    texts = [words(rng, 60) for _ in range(20)] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    settled = settle_anchors(find_anchors(docs, 4, np.zeros(0, np.uint64)))
+    assert settled.where("asked IS NOT NULL").count() == 0 and settled.where("spans IS NOT NULL").count() > 0
+
+
+def test_strings_around_common_anchors_give_one_row_a_document(spark):
+    rng = random.Random(9)
+    passage = words(rng, 30)
+    texts = [f"{words(rng, 4)} {passage} {words(rng, 4)}" for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, [t.encode().index(passage.encode())]) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, common array<int>").repartition(4)
+    rows = common_repeats(docs, 8).collect()
+    assert {r.doc_id for r in rows} == set(range(1, 200))
+    assert len(rows) < 2 * len(texts)
+
+
 def test_cutting_repeats_keeps_rows_and_columns(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, texts[0], "no id")],
                                  "doc_id long, text string, spans string").selectExpr("*", "1 AS spans_", "2 AS doc_id_", "3 AS `a.b`")
