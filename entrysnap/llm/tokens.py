@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from functools import lru_cache
 
@@ -17,8 +18,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Ends every document in a sequence of token ids.
 END_ID = 1
 
-#: Entries a process keeps in each table of known words; beyond, it starts anew.
-KNOWN_WORDS = 250_000
+#: Entries a process keeps in each table of known words; beyond, it forgets those that were
+#: not used for the longest time.
+KNOWN_WORDS = 500_000
 #: Longer words are encoded each time, so the tables stay small.
 LONGEST_KNOWN = 64
 
@@ -39,11 +41,15 @@ class _Table(dict):
     def __init__(self, make):
         super().__init__()
         self.make = make
+        self.older = {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= LONGEST_KNOWN:
-            if len(self) >= KNOWN_WORDS:
+            if len(self) >= KNOWN_WORDS // 2:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -62,11 +68,19 @@ class TextEncoder:
         parts = json.loads(definition)
         bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         self.letters = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": bytes_only}))
-        self.by_word = _Table(lambda w: self._pack(self.letters.encode(w, add_special_tokens=False).ids))
+        self.model = self.letters.model
+        # A word's letters, or its punctuation, never have an added token inside if these mix both.
+        self.mixed = all(len({c.isalpha() for c in t["content"]}) == 2 for t in parts["added_tokens"])
+        self.by_word = _Table(self._word)
         self.by_chunk = _Table(self._chunk)
 
     def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+
+    def _word(self, word: str) -> bytes:
+        if self.mixed and word.isascii():  # whose bytes stand for themselves in the vocabulary
+            return self._pack([token.id for token in self.model.tokenize(word)])
+        return self._pack(self.letters.encode(word, add_special_tokens=False).ids)
 
     def _chunk(self, chunk: str) -> bytes:
         if plain := _PLAIN.fullmatch(chunk):

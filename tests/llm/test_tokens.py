@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from entrysnap.llm import tokens
 from entrysnap.llm.bpe import codec, round_trip
 from entrysnap.llm.packing import pack_documents, pack_histogram
 from entrysnap.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -55,6 +56,15 @@ def test_both_encoders_equal_the_library(library, text):
     assert "".join([decoder.feed([i]) for i in want] + [decoder.finish()]) == library.decode(want, skip_special_tokens=False)
 
 
+def test_words_in_use_stay_known(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 8)
+    made = []
+    table = tokens._Table(lambda word: made.append(word) or b"x")
+    for i in range(100):
+        assert table[f"rare{i}"] == table["often"] == b"x"
+    assert made.count("often") == 1 and len(table) + len(table.older) <= 8
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.text("aeinrst", min_size=600, max_size=1500))
 def test_words_longer_than_the_window(library, word):
