@@ -42,6 +42,10 @@ LEAST_AGREEING = SAMPLES // 2
 
 #: Texts and characters that a tile has, about. A text that is longer has its own.
 TILE_TEXTS, TILE_CHARACTERS = 256, 4_000_000
+#: Bits for each id that texts are sought by, and for all of them (8 MB) at most.
+ID_BITS, MOST_ID_BITS = 16, 1 << 26
+#: Bits in one of Spark's bitmaps.
+BITMAP_BITS = 1 << 15
 #: Texts in a tile of samples.
 SKETCH_TILE = 1024
 #: Shingles whose common weights are summed up at once.
@@ -155,6 +159,20 @@ def band_groups(texts: DataFrame) -> DataFrame:
     return bands.join(groups, ["band", "key"])
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    The ids are told by bitmaps of their hashes, which are small enough for every task, so
+    no text travels to be looked up. A join by ``doc_id`` drops the others later."""
+    n = ids.agg(F.approx_count_distinct("doc_id")).first()[0]
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(min(max(n * ID_BITS, BITMAP_BITS), MOST_ID_BITS)))
+    bitmap, bit = F.floor(place / BITMAP_BITS), place % BITMAP_BITS
+    bitmaps = ids.groupBy(bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (docs.join(F.broadcast(bitmaps), bitmap == F.col("bitmap")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+            .select(*docs.columns))
+
+
 @F.pandas_udf(IntegerType())
 def _agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([int((np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)).sum()) for x, y in zip(a, b)], dtype="int32")
@@ -294,7 +312,7 @@ def links_between_classes(members: DataFrame, texts: DataFrame, docs: DataFrame,
     open_ = saved(members.join(groups, ["band", "key"])
                   .select("band", "key", "doc_id", "class", (F.col("class") == F.col("largest")).alias("large")), "open-groups")
     open_ = saved(with_likely_partners(open_, texts), "likely-groups")
-    found = saved(docs.select("doc_id", "text").join(open_.select("doc_id").distinct(), "doc_id", "left_semi")
+    found = saved(likely_among(docs.select("doc_id", "text"), open_.select("doc_id"))
                   .select("doc_id", F.col("text").alias("content"), F.length("text").alias("size")), "open-texts", "zstd")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -329,8 +347,8 @@ def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     pairs = saved(likely, "similar-candidates")
 
     # Texts travel only if they are in a pair.
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    found = saved(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "candidate-texts")
+    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    found = saved(likely_among(docs.select("doc_id", "text"), needed), "candidate-texts")
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from entrysnap.llm import near_duplicates
 from entrysnap.llm.embedding_links import link_vectors
 from entrysnap.llm.near_duplicates import common_weights, duplicate_groups, without_near_duplicates
 from entrysnap.llm.repeats import common_anchors, common_repeats, find_anchors, passage_digests, settle_anchors, without_repeats
@@ -166,3 +167,26 @@ def test_embeddings_are_compared_within_their_length(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(df).collect()}
     assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (1, 10), 11: (1, 10), 20: (0, 20), 21: (1, 21), 22: (1, 21)}
+
+
+def test_only_texts_with_a_candidate_travel(spark, monkeypatch):
+    rng = random.Random(12)
+    texts = [words(rng, 40) for _ in range(60)]
+    texts += [f"{text} {words(rng, 1)}" for text in texts[:5]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).localCheckpoint()
+    plans, saved = {}, near_duplicates.saved
+
+    def noted(df, name, *args):
+        plans[name] = df._jdf.queryExecution().sparkPlan().toString()
+        return saved(df, name, *args)
+
+    monkeypatch.setattr(near_duplicates, "saved", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        classes = {r.doc_id: r.class_id for r in duplicate_groups(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert classes == {i: i - 60 if i >= 60 else i for i in range(65)}
+    for name in ("candidate-texts", "open-texts"):
+        assert "BroadcastHashJoin" in plans[name] and "SortMergeJoin" not in plans[name]
