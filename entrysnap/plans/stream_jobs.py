@@ -19,10 +19,14 @@ from entrysnap.streaming.refresh import RefreshedSnapshot
 
 ID = ["topic", "partition", "offset"]
 
+#: Topic files that the relay takes at once, in bytes: what it keeps in memory meanwhile, and
+#: what it repeats after a stop.
+RELAY_BATCH_BYTES = 256 * 1024 * 1024
 
-def _stream(inp: Inputs, max_files_per_trigger: int | None = None) -> DataFrame:
-    return rs.read_topic_stream(inp.spark, table_path(inp.folder, "entry_topic"),
-                                max_files_per_trigger=max_files_per_trigger)
+
+def _stream(inp: Inputs, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    return rs.read_topic_stream(inp.spark, table_path(inp.folder, "entry_topic"), max_files_per_trigger=max_files_per_trigger,
+                                max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +49,7 @@ def relay_stream(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs.load(spark, folder)
     out = job_folder(spark, "relay")
     relay = _relay(inp, out)
-    relay.run(_stream(inp), out + "/checkpoint")
+    relay.run(_stream(inp, max_bytes_per_trigger=RELAY_BATCH_BYTES), out + "/checkpoint")
     return relay.logged()
 
 
@@ -58,10 +62,10 @@ def resume_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = job_folder(spark, "relay")
     relay = _relay(inp, out, dl.UnreachableTransport)
     try:
-        relay.run(_stream(inp), out + "/checkpoint")
+        relay.run(_stream(inp, max_bytes_per_trigger=RELAY_BATCH_BYTES), out + "/checkpoint")
     except StreamingQueryException:
         relay.transport_factory = dl.RecordedOutcomeTransport
-        relay.run(_stream(inp), out + "/checkpoint")
+        relay.run(_stream(inp, max_bytes_per_trigger=RELAY_BATCH_BYTES), out + "/checkpoint")
     return relay.logged().drop("message_type")
 
 

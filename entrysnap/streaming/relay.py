@@ -27,7 +27,8 @@ ID = msg.IDENTITY
 
 
 def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None,
-                      kafka_options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                      kafka_options: dict | None = None, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The change topic as a stream with the fixed record schema.
 
     With ``kafka_options`` (bootstrap servers) the broker is subscribed to
@@ -43,6 +44,8 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None
         source = source[: -len(".parquet")] + "[.]parquet"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     df = reader.parquet(source)
     return df.where(F.col("topic") == topic) if topic else df
 
@@ -84,14 +87,15 @@ class Relay:
         self.hints = hints
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Copies are dropped first, so that payloads are shuffled for it only once.
+        batch = batch.dropDuplicates(ID).persist()
         try:
             # 1. Log: the append skips identities already logged, so a replayed
             #    batch adds nothing.
             self.log.append(rawlog.raw_log_rows(batch))
             # 2. Route, render, audit and forward, each written under the batch
             #    id with overwrite, so a replay replaces its own output.
-            prepared = msg.prepare_records(self.undelivered(batch.dropDuplicates(ID), batch_id), self.spec,
+            prepared = msg.prepare_records(self.undelivered(batch, batch_id), self.spec,
                                            self.routes.root_types)
             envelopes = render_routed(prepared, self.spec, self.routes.routes)
             envelopes = envelopes.persist()

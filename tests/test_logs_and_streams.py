@@ -142,6 +142,23 @@ def test_a_batch_that_fails_after_logging_is_repeated(spark):
     assert spark.read.parquet(base + "/out/delivery").where("status = 'ok'").count() == 9
 
 
+def test_a_restart_repeats_only_the_batch_that_failed(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="entrysnap-restart-")
+    for name in ("spec_fields", "forward_routes", "delivery_outcomes"):
+        spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    records(spark, _payloads(28)).repartition(3).write.parquet(f"{folder}/entry_topic.parquet")
+    taken, process = [], rs.Relay.process_batch
+
+    def counted(self, batch, batch_id):
+        taken.append((batch_id, batch.count()))
+        process(self, batch, batch_id)
+
+    monkeypatch.setattr(rs.Relay, "process_batch", counted)
+    monkeypatch.setattr(stream_jobs, "RELAY_BATCH_BYTES", 1, raising=False)
+    assert stream_jobs.resume_stream(spark, folder).count() == 30
+    assert [i for i, _ in taken] == [0, 0, 1, 2] and sum(n for _, n in taken[1:]) == 30
+
+
 def test_send_errors_become_statuses(spark):
     class Flaky(dl.Transport):
         def send(self, url, key, envelope, hint):
